@@ -1,9 +1,11 @@
 """Join helpers.
 
-Rule tables (runs, VAT rates, discount rules) are small, but a library cannot
-assume it: ``broadcast_if_small`` proves the bound with a capped count before
-hinting a broadcast, and otherwise leaves the choice to the planner (adaptive
-execution still converts to a broadcast join if the runtime size allows).
+Rule tables (runs, VAT rates, discount rules) are small, but no operator
+assumes it.  Joins are written plainly and the planner decides: it
+broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides,
+and adaptive execution re-checks the real size of shuffled sides at run time.
+``dimension`` makes that threshold explicit for a rule table.
 """
 
 from __future__ import annotations
@@ -11,21 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a dimension is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``df`` provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the input turns out to be large; beyond the bound the plain DataFrame is
-    returned and the planner picks a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def first_by(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keep one row per ``keys``: the first under ``order`` (a total order).

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billforge.functions.joins import broadcast_if_small
 from billforge.functions.money import div, from_units, money, round_half_away, to_units
 from billforge.functions.text import code
 from billforge.operators.invoices import BUCKETS, INVOICE_KEY, ROLLUP_TOTALS, invoice_rollup
@@ -61,7 +60,7 @@ def eligible_accounts(runs: DataFrame, bills: DataFrame, rules: DataFrame,
     account when the rule's exclusion flag is set."""
     rr = rr if rr is not None else run_rules(runs, rules)
     accounts = run_invoices(runs, bills).select("run_id", "account_no").distinct()
-    pairs = accounts.join(broadcast_if_small(rr), "run_id")
+    pairs = accounts.join(rr, "run_id")
     excluded = F.col("has_exclusions") & F.coalesce(
         F.array_contains("excluded_accounts", F.col("account_no")), F.lit(False))
     is_lead = F.col("lead_account").eqNullSafe(F.col("account_no"))
@@ -77,8 +76,8 @@ def _account_totals(runs: DataFrame, bills: DataFrame, charges: DataFrame) -> Da
         *[money(F.sum(c)).alias(c) for c in AMOUNT_COLS])
 
 
-def _vat_milli(exempt: F.Column, v: int) -> F.Column:
-    return F.when(F.coalesce(exempt, F.lit(False)), F.lit(0)).otherwise(F.lit(v))
+def _vat_milli(exempt: F.Column, v: F.Column) -> F.Column:
+    return F.when(F.coalesce(exempt, F.lit(False)), F.lit(0)).otherwise(v)
 
 
 def account_discounts(runs: DataFrame, bills: DataFrame, charges: DataFrame, rules: DataFrame,

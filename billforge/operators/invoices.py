@@ -69,6 +69,31 @@ ROLLUP_TOTALS = ("one_off", "recurring", "usage", "misc")
 INVOICE_KEY = ["source_group_id", "invoice_no"]
 
 
+def _case(subject: str, mapping: dict[str, str], default: str = "NULL") -> str:
+    arms = " ".join(f"WHEN {subject} = '{k}' THEN {v}" for k, v in mapping.items())
+    return f"CASE {arms} ELSE {default} END"
+
+
+def _quoted(v: str | None) -> str:
+    return "NULL" if v is None else f"'{v}'"
+
+
+# SQL text of the classification expressions, generated once from the tables
+# above so each use is a single built-in expression.
+PRODUCT_SQL = _case("upper(trim(source_system))", {k: _quoted(v) for k, v in SOURCE_PRODUCTS.items()})
+KIND_SQL = "lower(trim(charge_kind))"
+BUCKET_SQL = _case("kind", {
+    k: ("CASE WHEN coalesce(startswith(trim(description), 'AUTH'), false) THEN 'authcode' ELSE 'special' END"
+        if k == "authcode" else _quoted(b)) for k, (_, _, b) in CHARGE_CLASSES.items()})
+AMOUNT_SQL = ("CAST(coalesce(amount, 0) + CASE WHEN kind IN ('call', 'easy_usage') THEN coalesce(prev_amount, 0) "
+              "WHEN kind = 'easy_quarterly' THEN coalesce(discount, 0) ELSE 0 END AS decimal(18,2))")
+TYPE_CODE_SQL = _case("bucket", {
+    **{b: (f"CASE WHEN product = '{CIRCUIT}' THEN {_quoted(cc)} ELSE {_quoted(vc)} END")
+       for _, (vc, cc, b) in CHARGE_CLASSES.items()},
+    "special": _quoted(SPECIAL_CODE)})
+ROLLUP_SQL = _case("bucket", {b: _quoted(r) for b, r in ROLLUPS.items()})
+
+
 def product_of(source_system) -> F.Column:
     """Product of a source system code (null when unknown)."""
     c = code(source_system)
@@ -89,68 +114,19 @@ def invoice_headers(bills: DataFrame) -> DataFrame:
     Columns of ``bills`` plus ``product``; invoices with an unknown source
     system keep a null product.
     """
-    inv = bills.filter(code("doc_kind") == "INV")
-    return _latest(inv).withColumn("product", product_of("source_system"))
-
-
-def _latest(inv: DataFrame) -> DataFrame:
+    inv = bills.filter("upper(trim(doc_kind)) = 'INV'")
     cols = [c for c in inv.columns if c not in INVOICE_KEY]
-    packed = F.struct(*[F.col(c) for c in cols])
-    picked = inv.groupBy(*INVOICE_KEY).agg(
-        F.max_by(packed, F.struct("extracted_at", "bill_id")).alias("_h"))
-    return picked.select(*INVOICE_KEY, *[F.col("_h." + c).alias(c) for c in cols])
+    header = inv.groupBy(*INVOICE_KEY).agg(F.expr(
+        f"max_by(struct({', '.join(cols)}), struct(extracted_at, bill_id))").alias("_h"))
+    return header.selectExpr(*INVOICE_KEY, *[f"_h.{c} AS {c}" for c in cols], f"{PRODUCT_SQL} AS product")
 
 
 def distinct_charges(charges: DataFrame) -> DataFrame:
     """One row per ``charge_id``: its latest extracted row."""
     cols = [c for c in charges.columns if c != "charge_id"]
-    packed = F.struct(*[F.col(c) for c in cols])
     picked = charges.groupBy("charge_id").agg(
-        F.max_by(packed, F.col("extracted_at")).alias("_c"))
-    return picked.select("charge_id", *[F.col("_c." + c).alias(c) for c in cols])
-
-
-def _kind() -> F.Column:
-    return F.lower(F.trim(F.col("charge_kind")))
-
-
-def _bucket(kind: F.Column) -> F.Column:
-    is_auth = F.coalesce(F.trim(F.col("description")).startswith("AUTH"), F.lit(False))
-    expr = F.lit(None).cast("string")
-    for k, (_, _, bucket) in CHARGE_CLASSES.items():
-        b = F.when(is_auth, F.lit("authcode")).otherwise(F.lit("special")) if k == "authcode" else F.lit(bucket)
-        expr = F.when(kind == k, b).otherwise(expr)
-    return expr
-
-
-def _signed_amount(kind: F.Column) -> F.Column:
-    """Amount of a charge: current plus previous period for calls and easy
-    usage, charge plus its discount for easy-access quarterly; nulls are 0."""
-    base = nz("amount")
-    with_prev = base + nz("prev_amount")
-    with_disc = base + nz("discount")
-    return money(F.when(kind.isin("call", "easy_usage"), with_prev)
-                 .when(kind == "easy_quarterly", with_disc)
-                 .otherwise(base))
-
-
-def _type_code(kind: F.Column, bucket: F.Column, product: F.Column) -> F.Column:
-    expr = F.lit(None).cast("string")
-    for k, (voice_code, circuit_code, _) in CHARGE_CLASSES.items():
-        if k == "authcode":
-            voice = F.when(bucket == "authcode", F.lit(voice_code)).otherwise(F.lit(SPECIAL_CODE))
-        else:
-            voice = F.lit(voice_code)
-        chosen = F.when(product == CIRCUIT, F.lit(circuit_code)).otherwise(voice)
-        expr = F.when(kind == k, chosen).otherwise(expr)
-    return expr
-
-
-def _rollup(bucket: F.Column) -> F.Column:
-    expr = F.lit(None).cast("string")
-    for b, r in ROLLUPS.items():
-        expr = F.when(bucket == b, F.lit(r)).otherwise(expr)
-    return expr
+        F.expr(f"max_by(struct({', '.join(cols)}), extracted_at)").alias("_c"))
+    return picked.selectExpr("charge_id", *[f"_c.{c} AS {c}" for c in cols])
 
 
 def annotate_charges(charges: DataFrame) -> DataFrame:
@@ -158,12 +134,10 @@ def annotate_charges(charges: DataFrame) -> DataFrame:
 
     Independent of the invoice, so it can run before any join.
     """
-    kind = _kind()
-    return (distinct_charges(charges)
-            .withColumn("kind", kind)
-            .withColumn("bucket", _bucket(F.col("kind")))
-            .withColumn("charge_amount", _signed_amount(F.col("kind")))
-            .filter(F.col("bucket").isNotNull()))
+    d = distinct_charges(charges)
+    with_kind = d.selectExpr("*", f"{KIND_SQL} AS kind")
+    return (with_kind.selectExpr("*", f"{BUCKET_SQL} AS bucket", f"{AMOUNT_SQL} AS charge_amount")
+            .filter("bucket IS NOT NULL"))
 
 
 def classify_charges(bills: DataFrame, charges: DataFrame) -> DataFrame:
@@ -173,9 +147,9 @@ def classify_charges(bills: DataFrame, charges: DataFrame) -> DataFrame:
     One row per ``charge_id`` on an invoice with a known product; circuit
     invoices keep only installs, rentals and sundries and unknown kinds drop.
     """
-    return classified_charge_rows(bills, charges).select(
+    return classified_charge_rows(bills, charges).selectExpr(
         "charge_id", "source_group_id", "invoice_no", "product", "type_code", "bucket",
-        "rollup", F.col("charge_amount").alias("amount"))
+        "rollup", "charge_amount AS amount")
 
 
 def classified_charge_rows(bills: DataFrame, charges: DataFrame,
@@ -184,25 +158,22 @@ def classified_charge_rows(bills: DataFrame, charges: DataFrame,
     header fields (``product``, ``bill_ref``, ``bill_date`` as
     ``header_bill_date``, ``account_no`` as ``header_account_no``)."""
     heads = headers if headers is not None else invoice_headers(bills)
-    heads = heads.filter(F.col("product").isNotNull()).select(
-        *INVOICE_KEY, "product", "bill_ref",
-        F.col("bill_date").alias("header_bill_date"),
-        F.col("account_no").alias("header_account_no"))
-    rows = annotate_charges(charges).join(heads, INVOICE_KEY, "inner")
-    rows = rows.filter((F.col("product") != CIRCUIT) | F.col("kind").isin(*CIRCUIT_KINDS))
-    return (rows
-            .withColumn("type_code", _type_code(F.col("kind"), F.col("bucket"), F.col("product")))
-            .withColumn("rollup", _rollup(F.col("bucket"))))
+    heads = heads.filter("product IS NOT NULL").selectExpr(
+        *INVOICE_KEY, "product", "bill_ref", "bill_date AS header_bill_date",
+        "account_no AS header_account_no")
+    circuit_kinds = ", ".join(f"'{k}'" for k in CIRCUIT_KINDS)
+    rows = (annotate_charges(charges).join(heads, INVOICE_KEY, "inner")
+            .filter(f"product <> '{CIRCUIT}' OR kind IN ({circuit_kinds})"))
+    return rows.selectExpr("*", f"{TYPE_CODE_SQL} AS type_code", f"{ROLLUP_SQL} AS rollup")
 
 
 def _bucket_sums(charges: DataFrame) -> DataFrame:
     """Per invoice key: the exact sum of every bucket and the charge counts,
     computed before any join (partial aggregation absorbs hot keys)."""
-    ann = annotate_charges(charges)
-    aggs = [F.sum(F.when(F.col("bucket") == b, F.col("charge_amount"))).alias(b) for b in BUCKETS]
-    aggs.append(F.count(F.lit(1)).alias("_n_all"))
-    aggs.append(F.count(F.when(F.col("kind").isin(*CIRCUIT_KINDS), 1)).alias("_n_circuit"))
-    return ann.groupBy(*INVOICE_KEY).agg(*aggs)
+    circuit_kinds = ", ".join(f"'{k}'" for k in CIRCUIT_KINDS)
+    aggs = [f"sum(CASE WHEN bucket = '{b}' THEN charge_amount END) AS {b}" for b in BUCKETS]
+    aggs += ["count(1) AS _n_all", f"count(CASE WHEN kind IN ({circuit_kinds}) THEN 1 END) AS _n_circuit"]
+    return annotate_charges(charges).groupBy(*INVOICE_KEY).agg(*[F.expr(a) for a in aggs])
 
 
 def invoice_rollup(bills: DataFrame, charges: DataFrame,
@@ -215,30 +186,27 @@ def invoice_rollup(bills: DataFrame, charges: DataFrame,
     ``bill_date``, ``net``, ``vat``, ``total``, ``bill_id``, ...).
     """
     heads = headers if headers is not None else invoice_headers(bills)
-    heads = heads.filter(F.col("product").isNotNull())
-    sums = _bucket_sums(charges)
-    joined = heads.join(sums, INVOICE_KEY, "left")
-    is_circuit = F.col("product") == CIRCUIT
-    zero = F.lit(0).cast("decimal(18,2)")
-    out = joined
+    heads = heads.filter("product IS NOT NULL")
+    joined = heads.join(_bucket_sums(charges), INVOICE_KEY, "left")
+    circuit = f"product = '{CIRCUIT}'"
+    bucket_cols = []
     for b in BUCKETS:
-        kept = F.coalesce(F.col(b), zero)
+        kept = f"coalesce({b}, 0)"
         if b not in CIRCUIT_KINDS:
-            kept = F.when(is_circuit, zero).otherwise(kept)
-        out = out.withColumn(b, money(kept))
-    out = (out
-           .withColumn("one_off", money(F.col("install")))
-           .withColumn("recurring", money(F.col("rental") + F.col("easy_quarterly")))
-           .withColumn("usage", money(F.col("callink") + F.col("vpn") + F.col("call")
-                                      + F.col("easy_usage") + F.col("authcode")))
-           .withColumn("misc", money(F.col("special") + F.col("sundry")))
-           .withColumn("charge_count", F.coalesce(
-               F.when(is_circuit, F.col("_n_circuit")).otherwise(F.col("_n_all")), F.lit(0)).cast("bigint"))
-           .drop("_n_all", "_n_circuit"))
-    cols = [*INVOICE_KEY, "product", *BUCKETS, *ROLLUP_TOTALS, "charge_count"]
-    if keep_header:
-        cols += [c for c in heads.columns if c not in cols]
-    return out.select(*cols)
+            kept = f"CASE WHEN {circuit} THEN 0 ELSE {kept} END"
+        bucket_cols.append(f"CAST({kept} AS decimal(18,2)) AS {b}")
+    header_cols = [c for c in heads.columns if c not in (*INVOICE_KEY, "product")] if keep_header else []
+    step = joined.selectExpr(
+        *INVOICE_KEY, "product", *bucket_cols,
+        f"CAST(coalesce(CASE WHEN {circuit} THEN _n_circuit ELSE _n_all END, 0) AS bigint) AS charge_count",
+        *header_cols)
+    return step.selectExpr(
+        *INVOICE_KEY, "product", *BUCKETS,
+        "install AS one_off",
+        "CAST(rental + easy_quarterly AS decimal(18,2)) AS recurring",
+        "CAST(callink + vpn + call + easy_usage + authcode AS decimal(18,2)) AS usage",
+        "CAST(special + sundry AS decimal(18,2)) AS misc",
+        "charge_count", *header_cols)
 
 
 def charges_total(rollup: DataFrame) -> F.Column:

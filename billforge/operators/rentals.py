@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billforge.functions.joins import broadcast_if_small
 from billforge.functions.money import div, from_units, to_units
 from billforge.functions.text import code
 from billforge.operators.invoices import CIRCUIT, classified_charge_rows
@@ -18,7 +17,7 @@ def exempt_groups(runs: DataFrame) -> DataFrame:
             .select("_group", (F.col("_ex") == 1).alias("vat_exempt")))
 
 
-def rental_vat(bills: DataFrame, charges: DataFrame, runs: DataFrame, vat_milli: int,
+def rental_vat(bills: DataFrame, charges: DataFrame, runs: DataFrame, vat_milli,
                classified: DataFrame | None = None) -> DataFrame:
     """VAT and gross of every rental charge, in thousandths.
 
@@ -27,11 +26,11 @@ def rental_vat(bills: DataFrame, charges: DataFrame, runs: DataFrame, vat_milli:
     """
     rows = classified if classified is not None else classified_charge_rows(bills, charges)
     rows = rows.filter(F.col("kind") == "rental")
-    ex = broadcast_if_small(exempt_groups(runs))
+    ex = exempt_groups(runs)
     rows = rows.join(ex, code("source_group_id") == ex["_group"], "left")
     net_u = to_units(F.coalesce(F.col("amount"), F.lit(0)), 2)
     vat_u = (F.when(F.coalesce(F.col("vat_exempt"), F.lit(False)), F.lit(0))
-             .when(F.col("product") == CIRCUIT, div(net_u * F.lit(vat_milli), 100))
+             .when(F.col("product") == CIRCUIT, div(net_u * vat_milli, 100))
              .otherwise(to_units(F.coalesce(F.col("vat"), F.lit(0)), 2) * 10))
     return rows.select(
         "charge_id", "invoice_no", "product",

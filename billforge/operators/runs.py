@@ -1,16 +1,16 @@
 """Billing runs: which bills a run takes, which rules and VAT rate apply.
 
-Runs, VAT rates and discount rules are small rule tables; they are broadcast
-behind a row-count check, so a run lookup never shuffles the bills.
+Runs, VAT rates and discount rules are small rule tables.  The planner
+broadcasts them when their size estimate is under the broadcast threshold,
+so a run lookup does not shuffle the bills; beyond it, it shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billforge.functions.dates import OPEN_END, period_ref
-from billforge.functions.joins import broadcast_if_small
 from billforge.functions.text import code
 from billforge.operators.invoices import CIRCUIT, VOICE, distinct_bills, product_of
 
@@ -42,7 +42,7 @@ def select_period_bills(runs: DataFrame, bills: DataFrame, columns: list[str] |
            .withColumn("bill_product", product_of("source_system"))
            .filter(F.col("bill_product").isNotNull())
            .withColumn("bill_sgid", code("source_group_id")))
-    keys = broadcast_if_small(_run_keys(active_runs(runs)))
+    keys = _run_keys(active_runs(runs))
     cond = ((inv.bill_sgid == keys.run_sgid) & (inv.bill_product == keys.run_product)
             & (((keys.run_product == VOICE) & (F.trim(inv.bill_ref) == keys.run_ref))
                | ((keys.run_product == CIRCUIT) & inv.bill_date.between(keys.run_start, keys.run_end))))
@@ -76,9 +76,9 @@ def new_invoices(runs: DataFrame, bills: DataFrame) -> DataFrame:
 def effective_discounts(runs: DataFrame, rules: DataFrame) -> DataFrame:
     """Each run with the discount rules in force on the first day of its
     period (both ends inclusive, a null end is open).  All runs count."""
-    r = broadcast_if_small(rules.select(
+    r = rules.select(
         "rule_id", F.col("group_id").alias("rule_group_id"), code("product").alias("rule_product"),
-        F.trim("code").alias("code"), "category", "seq", "valid_from", "valid_to"))
+        F.trim("code").alias("code"), "category", "seq", "valid_from", "valid_to")
     k = runs.select("run_id", "group_id", code("product").alias("run_product"), "period_start")
     cond = ((k.group_id == r.rule_group_id) & (k.run_product == r.rule_product)
             & (r.valid_from <= k.period_start)
@@ -94,8 +94,8 @@ def vat_rate_as_of(bills: DataFrame, rates: DataFrame) -> DataFrame:
     no match gives 0.  The bill copies are removed by the same aggregate that
     picks the rate, so the lookup costs one shuffle.
     """
-    r = broadcast_if_small(rates.select(
-        "rate_id", "rate", F.col("valid_from").alias("r_from"), F.col("valid_to").alias("r_to")))
+    r = rates.select(
+        "rate_id", "rate", F.col("valid_from").alias("r_from"), F.col("valid_to").alias("r_to"))
     b = bills.select("bill_id", "extracted_at")
     cond = ((r.r_from <= b.extracted_at) & (r.r_to.isNull() | (r.r_to > b.extracted_at)))
     picked = (b.join(r, cond, "left")
@@ -114,13 +114,11 @@ def rate_at(rates: DataFrame, as_of) -> DataFrame:
     return live.agg(F.max_by("rate", F.struct("valid_from", "rate_id")).alias("rate"))
 
 
-def vat_milli_at(rates: DataFrame, as_of) -> int:
-    """VAT rate at ``as_of`` × 1000 as an integer (0 when none applies).
+def vat_milli_at(rates: DataFrame, as_of) -> Column:
+    """VAT rate at ``as_of`` × 1000 as an integer column (0 when none applies).
 
-    The rate table has one row per rate change, so this single value is read
-    once and used as a literal in the discount formulas.
+    A scalar subquery: Spark evaluates it once and uses the value as a
+    constant in every row of the outer plan.
     """
-    row = rate_at(rates, as_of).first()
-    if row is None or row["rate"] is None:
-        return 0
-    return int(row["rate"] * 1000)
+    milli = rate_at(rates, as_of).select((F.col("rate") * 1000).cast("bigint").alias("v")).scalar()
+    return F.coalesce(milli, F.lit(0).cast("bigint"))

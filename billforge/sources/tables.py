@@ -26,13 +26,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, base).bills`` scans ``bills.parquet``."""
+    """Lazy accessor: ``Tables(spark, base).bills`` scans ``bills.parquet``.
+
+    Each table's scan is declared once per accessor, so every use of a table
+    inside one job shares the same scan node and Spark can reuse its
+    exchanges instead of reading the files again.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._scans: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        if name not in self._scans:
+            self._scans[name] = read_table(self.spark, self.base, name)
+        return self._scans[name]
