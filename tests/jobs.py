@@ -1,6 +1,6 @@
 """Name → job function, for the tests."""
 
-from billforge.plans import billing, ledger, reports
+from billforge.plans import billing, documents, files, ledger, reports
 
 JOBS = {
     "classify_charges": ledger.classify_charges,
@@ -35,4 +35,20 @@ JOBS = {
     "circuit_installs": reports.circuit_installs,
     "circuit_sundry": reports.circuit_sundry,
     "circuit_rentals": reports.circuit_rentals,
+    "check_invoice_file": files.check_invoice_file,
+    "read_invoice_file": files.read_invoice_file,
+    "file_invoice_totals": files.file_invoice_totals,
+    "unmapped_file_blocks": files.unmapped_file_blocks,
+    "parse_charge_file_name": files.parse_charge_file_name,
+    "validate_charge_lines": files.validate_charge_lines,
+    "accept_charge_files": files.accept_charge_files,
+    "check_file_sequence": files.check_file_sequence,
+    "validate_rental_update": files.validate_rental_update,
+    "reconcile_rentals": files.reconcile_rentals,
+    "read_transfer_manifest": files.read_transfer_manifest,
+    "build_transfer_manifest": files.build_transfer_manifest,
+    "select_call_rows": files.select_call_rows,
+    "to_call_records": files.to_call_records,
+    "parse_document_names": documents.parse_document_names,
+    "select_attachments": documents.select_attachments,
 }
