@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billforge.operators import credits, discounts, numbers, rentals, runs, summaries
+from billforge.operators import credits, discounts, local_data, numbers, rentals, runs, summaries
 from billforge.operators.invoices import classified_charge_rows
 from billforge.sources.tables import Tables
 
@@ -144,3 +144,9 @@ def charge_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def classified_rows(t: Tables):
     return classified_charge_rows(t.bills, t.source_charges)
+
+
+def pivot_local_data(spark: SparkSession, base: str) -> DataFrame:
+    """Customer labels pivoted into numbered local-data columns."""
+    t = Tables(spark, base)
+    return local_data.pivot_local_data(t.billing_runs, t.local_data_items)

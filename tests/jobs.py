@@ -1,6 +1,6 @@
 """Name → job function, for the tests."""
 
-from billforge.plans import billing, documents, files, ledger, reports
+from billforge.plans import billing, documents, files, ledger, reports, streams
 
 JOBS = {
     "classify_charges": ledger.classify_charges,
@@ -51,4 +51,6 @@ JOBS = {
     "to_call_records": files.to_call_records,
     "parse_document_names": documents.parse_document_names,
     "select_attachments": documents.select_attachments,
+    "pivot_local_data": billing.pivot_local_data,
+    "ingest_drop_folder": streams.ingest_drop_folder,
 }
