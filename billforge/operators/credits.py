@@ -52,7 +52,7 @@ def match_credit_notes(bills: DataFrame, issued_discounts: DataFrame | None = No
             F.col("bill_id").alias("adj_bill_id"), "source_group_id", "product", "docket_no",
             F.trim("account_no").alias("account_no"), F.col("net").alias("adj_net"),
             F.col("total").alias("adj_gross"))
-    keys = ["source_group_id", "product", "docket_no"]
+    keys = ["source_group_id", "product", "docket_no", "account_no"]
     m = notes.join(adjustments, keys, "left")
     if issued_discounts is not None:
         m = m.join(issued_discounts, keys, "left")

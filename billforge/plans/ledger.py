@@ -1,11 +1,15 @@
-"""Ledger jobs over the source extracts: classification, rollup and
-reconciliation of invoices against their charges."""
+"""Ledger jobs over the source extracts: classification, rollup,
+reconciliation, the whole ledger load and the reports read from it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from billforge.operators import discounts, invoice_file, ledger, local_data, rentals, reports, runs
 from billforge.operators import invoices as inv
+from billforge.plans.billing import AS_OF
+from billforge.plans.files import FILE_VAT_RATE
 from billforge.sources.tables import Tables
 
 
@@ -25,3 +29,84 @@ def reconcile_invoices(spark: SparkSession, base: str) -> DataFrame:
     """Invoices whose header net disagrees with their charges (exception E8)."""
     t = Tables(spark, base)
     return inv.reconcile_invoices(t.bills, t.source_charges)
+
+
+def _ledger(t: Tables, as_of: str) -> DataFrame:
+    return ledger.ledger_invoices(t.billing_runs, t.bills, t.source_charges, t.discount_rules, t.vat_rates, as_of)
+
+
+def ledger_extract(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Whole ledger load: every active run's new and late invoices with
+    buckets, discounts and balances, plus posted credit notes as adjustment
+    rows."""
+    t = Tables(spark, base)
+    credits = ledger.credit_note_invoices(t.billing_runs, t.bills)
+    return _ledger(t, as_of).unionByName(credits, allowMissingColumns=True)
+
+
+def late_invoices(spark: SparkSession, base: str) -> DataFrame:
+    """Earlier circuit bills booked into the quarterly run that follows them."""
+    t = Tables(spark, base)
+    return ledger.late_invoices(t.billing_runs, t.bills)
+
+
+def record_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    """E1, E2 and E8 exceptions of every active run with their status."""
+    t = Tables(spark, base)
+    return ledger.record_exceptions(ledger.ledger_exceptions(t.billing_runs, t.bills, t.source_charges))
+
+
+def replace_ledger_slice(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """A rerun of every run's load replaces that run's slice: the ledger after
+    loading twice holds one copy of each invoice."""
+    t = Tables(spark, base)
+    first = _ledger(t, as_of)
+    return ledger.replace_slice(first, _ledger(t, as_of), ["run_id"])
+
+
+def voice_consolidated(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Per voice ledger invoice: buckets, discounts and balances with local-data sort items."""
+    t = Tables(spark, base)
+    local = local_data.pivot_local_data(t.billing_runs, t.local_data_items)
+    return reports.consolidated(_ledger(t, as_of), "VOICE", local)
+
+
+def circuit_consolidated(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Per circuit ledger invoice: buckets, discounts and balances with local-data sort items."""
+    t = Tables(spark, base)
+    local = local_data.pivot_local_data(t.billing_runs, t.local_data_items)
+    return reports.consolidated(_ledger(t, as_of), "CIRCUIT", local)
+
+
+def invoice_download(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Every ledger invoice with buckets, balances and five local-data items."""
+    t = Tables(spark, base)
+    local = local_data.pivot_local_data(t.billing_runs, t.local_data_items)
+    return reports.invoice_download(_ledger(t, as_of), local)
+
+
+def voice_discount_summary(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Three discount slots per voice account with values, rates and totals."""
+    t = Tables(spark, base)
+    rr = discounts.run_rules(t.billing_runs, t.discount_rules)
+    totals = discounts._account_totals(t.billing_runs, t.bills, t.source_charges)
+    acc = discounts.account_discounts(t.billing_runs, t.bills, t.source_charges, t.discount_rules,
+                                      t.vat_rates, as_of, totals=totals, rr=rr)
+    lead = discounts.lead_account_discounts(t.billing_runs, t.bills, t.source_charges, t.discount_rules,
+                                            t.vat_rates, as_of, totals=totals, rr=rr)
+    slots = discounts.discount_slots(acc, lead)
+    acc_rates = acc.join(rr.select("run_id", "rule_id", "rate_pct"), ["run_id", "rule_id"])
+    return reports.discount_summary(acc_rates, slots, t.billing_runs)
+
+
+def circuit_costs_by_direction(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Per circuit costs from the source charges (by direction) and from
+    charges loaded out of fixed-width invoice files."""
+    t = Tables(spark, base)
+    rows = inv.classified_charge_rows(t.bills, t.source_charges)
+    vat = rentals.rental_vat(t.bills, t.source_charges, t.billing_runs, runs.vat_milli_at(t.vat_rates, as_of),
+                             classified=rows)
+    source = reports.circuit_costs(rows, vat)
+    files = reports.file_circuit_costs(invoice_file.read_invoice_file(t.landed_lines, t.code_mappings),
+                                       FILE_VAT_RATE)
+    return source.unionByName(files.select(*source.columns)).withColumn("Inv_Date", F.col("Inv_Date"))
