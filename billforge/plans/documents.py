@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billforge.operators import documents
+from billforge.operators import documents, requests
+from billforge.plans.billing import AS_OF
 from billforge.sources.tables import Tables
 
 # Export selection used when the caller gives none: one billing source over
@@ -15,6 +16,8 @@ EXPORT_START = "2023-01-01"
 EXPORT_END = "2024-12-31"
 ARCHIVE_ROOT = "/archive"
 LIVE_ROOT = "/live"
+# Days a completed trial report is kept before it is archived.
+TRIAL_DAYS = 30
 
 
 def parse_document_names(spark: SparkSession, base: str) -> DataFrame:
@@ -80,3 +83,25 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
     outcomes = parsed.withColumn(
         "status", F.when(F.col("kind") == "invalid", F.lit("rejected")).otherwise(F.lit("loaded")))
     return documents.run_summary(outcomes)
+
+
+def _produced_reports(t: Tables) -> DataFrame:
+    """Report files present in storage: the names of stored report attachments."""
+    return t.attachments.filter(F.lower(F.trim("kind")) == "report").select(F.col("name").alias("file_name"))
+
+
+def route_report_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Requested reports routed to a report, parameters, format and area."""
+    return requests.route_report_requests(Tables(spark, base).report_requests)
+
+
+def complete_report_requests(spark: SparkSession, base: str) -> DataFrame:
+    """In-progress requests completed or failed by whether their file exists."""
+    t = Tables(spark, base)
+    return requests.complete_report_requests(t.report_requests, _produced_reports(t))
+
+
+def expire_trial_reports(spark: SparkSession, base: str, days: int = TRIAL_DAYS, as_of: str = AS_OF) -> DataFrame:
+    """Completed trial reports older than ``days`` archived, missing files failed."""
+    t = Tables(spark, base)
+    return requests.expire_trial_reports(t.report_requests, _produced_reports(t), days, as_of)
