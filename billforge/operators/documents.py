@@ -244,3 +244,100 @@ def run_summary(outcomes: DataFrame, kind_col: str = "kind", status_col: str = "
     return (outcomes.rollup(kind_col, status_col).agg(F.count(F.lit(1)).alias("items"))
             .select(F.coalesce(F.col(kind_col), F.lit("ALL")).alias("kind"),
                     F.coalesce(F.col(status_col), F.lit("ALL")).alias("status"), "items"))
+
+
+def register_dropped_documents(docs: DataFrame, accounts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Register parsed documents: a daily CDR attaches to a known account, an
+    invoice PDF creates its invoice for a known account, and a monthly CDR
+    needs an existing invoice (held, or created by a PDF of the same batch)
+    and takes its stored number.  Anything else is rejected with a reason."""
+    acc = accounts.select(F.trim("account_no").alias("account_no")).distinct().withColumn("_acc", F.lit(True))
+    pdfs = docs.filter(F.col("kind") == "invoice").select(
+        F.upper(F.trim("invoice_no")).alias("_inv_key"), F.col("invoice_no").alias("_stored"))
+    held = invoices.select(F.upper(F.trim("invoice_no")).alias("_inv_key"), F.col("invoice_no").alias("_stored"))
+    known = held.unionByName(pdfs).groupBy("_inv_key").agg(F.min("_stored").alias("_stored"))
+    j = (docs.join(acc, "account_no", "left")
+         .join(known, F.upper(F.trim(docs.invoice_no)) == known._inv_key, "left"))
+    has_acc = F.coalesce(F.col("_acc"), F.lit(False))
+    reason = (F.when(F.col("kind") == "invalid", F.lit("invalid name"))
+              .when(~has_acc, F.lit("unknown account"))
+              .when((F.col("kind") == "monthly_cdr") & F.col("_stored").isNull(), F.lit("unknown invoice")))
+    return j.select("attachment_id", "kind", "account_no",
+                    F.when(F.col("kind") == "monthly_cdr", F.col("_stored")).otherwise(F.col("invoice_no"))
+                    .alias("invoice_no"), "doc_date",
+                    F.when(reason.isNull(), F.lit("registered")).otherwise(F.lit("rejected")).alias("outcome"),
+                    reason.alias("reason"))
+
+
+MISSING_REF, MISSING_TEXT, NOT_DETERMINED = -1, "MISSING", "Not determined"
+
+
+def build_report_index(reports: DataFrame) -> DataFrame:
+    """Index rendered report files ``invoice_reference_type.ext`` by their
+    report reference (the name's second part); names that do not split give
+    -1, ``MISSING`` and ``Not determined``.  Rebuilt in full each run."""
+    stem = F.regexp_replace("name", r"\.[^.]*$", "")
+    parts = F.split(stem, "_", 3)
+    ok = F.size(parts) == 3
+    ref = F.try_element_at(parts, F.lit(2)).try_cast("bigint")
+    good = ok & ref.isNotNull()
+    return reports.select(
+        F.when(good, ref).otherwise(F.lit(MISSING_REF)).alias("report_ref"),
+        F.when(good, F.try_element_at(parts, F.lit(1))).otherwise(F.lit(MISSING_TEXT)).alias("invoice_reference"),
+        F.when(good, F.try_element_at(parts, F.lit(3))).otherwise(F.lit(NOT_DETERMINED)).alias("report_type"),
+        F.col("location"), F.col("name"),
+        F.concat_ws("_", F.when(good, F.try_element_at(parts, F.lit(1))), F.when(good, ref),
+                    F.when(good, F.try_element_at(parts, F.lit(3)))).alias("output_name"))
+
+
+# Sources whose rendered reports can be exported.
+RENDERED_SOURCES = ("GCB Data", "Conglom", "MS", "Globaldial", "MMS", "Nostro", "GSO", "Storm")
+
+
+def match_rendered_reports(files: DataFrame, invoices: DataFrame, source: str, start, end) -> DataFrame:
+    """Split ``invoiceId_reference_type`` file names and check, in order:
+    invoice found, invoice of the requested source, tax point in the
+    inclusive range.  Matches carry their display type."""
+    stem = F.regexp_replace("file_name", r"\.[^.]*$", "")
+    parts = F.split(stem, "_", 2)
+    f = files.select("file_name", F.try_element_at(parts, F.lit(1)).alias("_inv"),
+                     F.try_element_at(parts, F.lit(2)).alias("report_name"))
+    inv = invoices.groupBy(F.col("invoice_no").alias("_inv")).agg(
+        F.min("source").alias("_source"), F.min("tax_point").alias("_tax_point"))
+    j = f.join(inv, "_inv", "left")
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    reason = (F.when(F.col("_source").isNull(), F.lit("invoice not found"))
+              .when((F.trim("_source") != source) | ~F.lit(source).isin(*RENDERED_SOURCES), F.lit("wrong source"))
+              .when(~F.col("_tax_point").between(lo, hi), F.lit("tax point outside range")))
+    out = j.select("file_name", F.col("_inv").alias("invoice_no"), "report_name",
+                   F.col("_tax_point").alias("tax_point"), reason.alias("error"))
+    return classify_report_type(out, "report_name", "display_type")
+
+
+# Display names of stored attachments that are not reports.
+DAILY_CDRS, MONTHLY_CDRS, MANUAL = "Daily CDRs", "Monthly CDRs", " (Manual)"
+
+
+def attachment_display_name(attachments: DataFrame) -> DataFrame:
+    """Display name of each stored attachment: reports by their report-type
+    rules (on the name after the invoice number), CDR archives as daily or
+    monthly CDRs with a part number when the name ends ``partN``, other
+    attachments by their folder name; a name no rule recognises keeps its
+    own name marked ``(Manual)``."""
+    kind = F.lower(F.trim("kind"))
+    stem = F.regexp_replace("name", r"\.[^.]*$", "")
+    after_invoice = F.regexp_replace(stem, r"^[^_]*_", "")
+    part = F.regexp_extract(stem, r"(?i)part[_ ]?([0-9]+)$", 1)
+
+    def with_part(base: str) -> F.Column:
+        return F.when(part != "", F.concat(F.lit(base + " Part "), part)).otherwise(F.lit(base))
+
+    typed = classify_report_type(attachments.withColumn("_after", after_invoice), "_after", "_type")
+    report_name = F.when(F.col("_type") != F.col("_after"), F.col("_type")) \
+        .otherwise(F.concat(F.col("name"), F.lit(MANUAL)))
+    display = (F.when(kind == "report", report_name)
+               .when(kind == "daily_cdr", with_part(DAILY_CDRS))
+               .when(kind == "monthly_cdr", with_part(MONTHLY_CDRS))
+               .when(F.col("folder_name").isNotNull(), F.col("folder_name"))
+               .otherwise(F.concat(F.col("name"), F.lit(MANUAL))))
+    return typed.select("attachment_id", "source", "kind", "name", display.alias("display_name"))

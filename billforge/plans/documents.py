@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billforge.operators import documents, requests
+from billforge.operators import documents, exports, requests
+from billforge.operators.invoices import classify_charges
 from billforge.plans.billing import AS_OF
 from billforge.sources.tables import Tables
 
@@ -16,6 +17,7 @@ EXPORT_START = "2023-01-01"
 EXPORT_END = "2024-12-31"
 ARCHIVE_ROOT = "/archive"
 LIVE_ROOT = "/live"
+EXPORT_ROOT = "/export"
 # Days a completed trial report is kept before it is archived.
 TRIAL_DAYS = 30
 
@@ -72,7 +74,7 @@ def attachment_export(spark: SparkSession, base: str) -> DataFrame:
     located, _ = documents.locate_attachments(sel, ARCHIVE_ROOT, LIVE_ROOT)
     named = documents.export_file_names(located)
     return named.select("attachment_id", "section", "source_path",
-                        F.concat(F.lit("export/"), F.col("target_name")).alias("target_path"),
+                        F.concat(F.lit(EXPORT_ROOT + "/"), F.col("target_name")).alias("target_path"),
                         "target_name", "export_invoice_no", "clash")
 
 
@@ -105,3 +107,57 @@ def expire_trial_reports(spark: SparkSession, base: str, days: int = TRIAL_DAYS,
     """Completed trial reports older than ``days`` archived, missing files failed."""
     t = Tables(spark, base)
     return requests.expire_trial_reports(t.report_requests, _produced_reports(t), days, as_of)
+
+
+def register_dropped_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Dropped invoice PDFs and CDR archives registered against accounts and
+    invoices, misses rejected."""
+    t = Tables(spark, base)
+    docs = documents.parse_document_names(t.attachments)
+    return documents.register_dropped_documents(docs, t.bills.select("account_no"), t.bills.select("invoice_no"))
+
+
+def build_report_index(spark: SparkSession, base: str) -> DataFrame:
+    """Index of the stored report files by report reference."""
+    t = Tables(spark, base)
+    return documents.build_report_index(t.attachments.filter(F.lower(F.trim("kind")) == "report"))
+
+
+def rendered_report_export(spark: SparkSession, base: str, source: str = EXPORT_SOURCE,
+                           start: str = EXPORT_START, end: str = EXPORT_END) -> DataFrame:
+    """Rendered report files matched to invoices, checked for source and tax
+    point range, classified, with the export manifest name."""
+    t = Tables(spark, base)
+    files = t.report_requests.select("file_name").distinct()
+    matched = documents.match_rendered_reports(files, t.report_requests, source, start, end)
+    return matched.withColumn("export_name", F.concat_ws("_", "invoice_no", "display_type"))
+
+
+def attachment_display_name(spark: SparkSession, base: str) -> DataFrame:
+    """Display name of every stored attachment."""
+    return documents.attachment_display_name(Tables(spark, base).attachments)
+
+
+def report_extract(spark: SparkSession, base: str) -> DataFrame:
+    """One zipped CSV extract per report request: the request's invoice lines
+    (its invoice's classified charges)."""
+    t = Tables(spark, base)
+    req = t.report_requests
+    lines = classify_charges(t.bills, t.source_charges).join(
+        req.select("request_id", "invoice_no"), "invoice_no")
+    csv = exports.report_rows_csv(lines.drop("invoice_no"), "request_id", ["charge_id"])
+    return exports.report_extract(req, csv)
+
+
+def report_xml(spark: SparkSession, base: str) -> DataFrame:
+    """One XML data document per report request."""
+    t = Tables(spark, base)
+    return exports.report_xml(t.report_requests.select(
+        "request_id", "customer", "invoice_no", "account_no", "account_name", "source", "currency",
+        "tax_point", "period_from", "period_to", "total", "report_name"))
+
+
+def deliver_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Copy the export plan's documents to their targets, one outcome each
+    (storage roots that do not exist give ``missing``)."""
+    return exports.deliver_documents(attachment_export(spark, base))
