@@ -90,3 +90,97 @@ def build_transfer_manifest(requests: DataFrame) -> DataFrame:
     exploded = walked.select("idx", F.explode(items).alias("e")).select("idx", "e.k", "e.line")
     numbered = gap_free_index(exploded, ["idx", "k"], "line_no")
     return numbered.select(F.col("line_no").cast("bigint"), "line")
+
+
+PROCESSED, IN_SUSPENSE, IGNORED = "Processed", "In Suspense", "Ignored"
+
+
+def control_lines(lines: DataFrame) -> DataFrame:
+    """Well-formed Control lines of arrived manifests with their arrival time."""
+    tl = folder_lines(lines, "transfer").withColumn("f", F.split("line", r"\|", -1))
+    c = tl.filter((F.col("f").getItem(0) == "Control") & (F.size("f") == 11))
+    return c.select("file_path", "line_no", "arrived_at",
+                    *[F.col("f").getItem(i + 1).alias(n) for i, n in enumerate(CONTROL_FIELDS)
+                      if n not in DATE_FIELDS and n != "total"])
+
+
+def triage_feed_controls(controls: DataFrame, groups: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each control line, in order of the checks: an unknown customer, an
+    invoice held by another account, or an invoice named by several controls
+    with different accounts goes to suspense; the rest are processed (their
+    account and invoice are upserted)."""
+    known = groups.select(F.upper(F.trim("source_group_id")).alias("_g")).distinct().withColumn("_known", F.lit(True))
+    held = invoices.groupBy(F.trim("invoice_no").alias("_inv")).agg(
+        F.min(F.trim("account_no")).alias("_held_acc"), F.max(F.trim("account_no")).alias("_held_acc2"))
+    dup = controls.groupBy(F.trim("invoice_no").alias("_inv")).agg(
+        F.count_distinct(F.trim("account_no")).alias("_accounts"))
+    j = (controls.join(known, F.upper(F.trim(controls.customer)) == known._g, "left")
+         .join(held, F.trim(controls.invoice_no) == held._inv, "left").drop("_inv")
+         .join(dup, F.trim(controls.invoice_no) == dup._inv, "left"))
+    acct = F.trim("account_no")
+    reason = (F.when(F.col("_known").isNull(), F.lit("unknown customer"))
+              .when(F.col("_held_acc").isNotNull() & ((F.col("_held_acc") != acct) | (F.col("_held_acc2") != acct)),
+                    F.lit("invoice held by another account"))
+              .when(F.col("_accounts") > 1, F.lit("duplicate invoice")))
+    return j.select("file_path", "line_no", "arrived_at", "customer", "invoice_no", "account_no",
+                    F.when(reason.isNull(), F.lit(PROCESSED)).otherwise(F.lit(IN_SUSPENSE)).alias("status"),
+                    reason.alias("reason"))
+
+
+def _report_checks(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    names = stored.groupBy(F.col("name").alias("file_name")).agg(F.count(F.lit(1)).alias("_copies"))
+    return reports.join(names, "file_name", "left")
+
+
+def triage_feed_reports(reports: DataFrame, stored: DataFrame, invoices: DataFrame,
+                        controls: DataFrame) -> DataFrame:
+    """Each report line, in order of the checks: its file missing from
+    storage, its invoice unknown (neither held nor created by a processed
+    control), or several stored attachments with its name go to suspense;
+    the rest are processed.  ``.zip`` files are CDR items, others reports."""
+    known = (invoices.select(F.trim("invoice_no").alias("_inv"))
+             .unionByName(controls.filter(F.col("status") == PROCESSED).select(F.trim("invoice_no").alias("_inv")))
+             .distinct().withColumn("_has_invoice", F.lit(True)))
+    j = _report_checks(reports, stored).join(known, F.trim(reports.invoice_no) == known._inv, "left")
+    reason = (F.when(F.col("_copies").isNull(), F.lit("file missing"))
+              .when(F.col("_has_invoice").isNull(), F.lit("invoice missing"))
+              .when(F.col("_copies") > 1, F.lit("several attachments")))
+    return j.select("file_path", "line_no", "invoice_no", "file_name",
+                    F.when(F.lower("file_name").endswith(".zip"), F.lit("cdr")).otherwise(F.lit("report"))
+                    .alias("item_type"),
+                    F.when(reason.isNull(), F.lit(PROCESSED)).otherwise(F.lit(IN_SUSPENSE)).alias("status"),
+                    reason.alias("reason"))
+
+
+def retry_suspense(reports: DataFrame, arrivals: DataFrame, stored: DataFrame, invoices: DataFrame,
+                   controls: DataFrame) -> DataFrame:
+    """Outstanding reports re-evaluated at every run after they arrive.
+
+    Each run evaluates all outstanding controls, then all outstanding
+    reports, so a report whose invoice arrives later (by a processed
+    control) succeeds at the first run at or after both arrivals.  Set-based:
+    the invoice's availability time is the earliest arrival of a processed
+    control naming it (or always, if held), and the report resolves at the
+    later of that and its own arrival.
+    """
+    held = invoices.select(F.trim("invoice_no").alias("_inv")).distinct().withColumn(
+        "_available", F.lit(None).cast("timestamp")).withColumn("_held", F.lit(True))
+    by_control = (controls.filter(F.col("status") == PROCESSED)
+                  .groupBy(F.trim("invoice_no").alias("_inv"))
+                  .agg(F.min("arrived_at").alias("_available")).withColumn("_held", F.lit(False)))
+    avail = held.unionByName(by_control).groupBy("_inv").agg(
+        F.max(F.col("_held").cast("int")).alias("_held"), F.min("_available").alias("_available"))
+    r = _report_checks(reports.join(arrivals, "file_path"), stored).join(
+        avail, F.trim(reports.invoice_no) == avail._inv, "left")
+    has_file = F.col("_copies").isNotNull() & (F.col("_copies") == 1)
+    inv_ready = (F.col("_held") == 1) | (F.col("_available").isNotNull())
+    ready_at = F.when(F.col("_held") == 1, F.col("arrived_at")).otherwise(
+        F.greatest(F.col("arrived_at"), F.col("_available")))
+    first_ok = has_file & ((F.col("_held") == 1) | (F.col("_available") <= F.col("arrived_at")))
+    final_ok = has_file & inv_ready
+    return r.select("file_path", "line_no", "invoice_no", "file_name", "arrived_at",
+                    F.when(F.coalesce(first_ok, F.lit(False)), F.lit(PROCESSED)).otherwise(F.lit(IN_SUSPENSE))
+                    .alias("first_status"),
+                    F.when(F.coalesce(final_ok, F.lit(False)), F.lit(PROCESSED)).otherwise(F.lit(IN_SUSPENSE))
+                    .alias("final_status"),
+                    F.when(F.coalesce(final_ok, F.lit(False)), ready_at).alias("resolved_at"))

@@ -123,3 +123,33 @@ def call_sheet_to_cdr(spark: SparkSession, base: str) -> DataFrame:
     records = calls.to_call_records(rows)
     books = calls.numbered_workbooks(records)
     return calls.call_record_files(records, books)
+
+
+def transfer_manifest_intake(spark: SparkSession, base: str) -> DataFrame:
+    """Whole manifest intake: every control and report line of the arrived
+    transfer manifests triaged into processed or suspense (rejected lines
+    listed as ignored), with the item type of each report."""
+    t = Tables(spark, base)
+    ctl = transfer.triage_feed_controls(transfer.control_lines(t.landed_lines), t.billing_runs, t.bills)
+    reports, rejects = transfer.read_transfer_manifest(t.landed_lines)
+    stored = t.attachments.select("name")
+    rep = transfer.triage_feed_reports(reports, stored, t.bills, ctl)
+    return (ctl.select("file_path", "line_no", F.lit("control").alias("line_kind"), "invoice_no",
+                       F.lit(None).cast("string").alias("item_type"), "status", "reason")
+            .unionByName(rep.select("file_path", "line_no", F.lit("report").alias("line_kind"), "invoice_no",
+                                    "item_type", "status", "reason"))
+            .unionByName(rejects.select("file_path", "line_no", F.lit("other").alias("line_kind"),
+                                        F.lit(None).cast("string").alias("invoice_no"),
+                                        F.lit(None).cast("string").alias("item_type"),
+                                        F.lit(transfer.IGNORED).alias("status"), "reason")))
+
+
+def retry_suspense(spark: SparkSession, base: str) -> DataFrame:
+    """Report lines with their status on arrival and after every later run:
+    a report held for a missing invoice succeeds once a processed control
+    brings the invoice."""
+    t = Tables(spark, base)
+    ctl = transfer.triage_feed_controls(transfer.control_lines(t.landed_lines), t.billing_runs, t.bills)
+    reports, _ = transfer.read_transfer_manifest(t.landed_lines)
+    arrivals = t.landed_lines.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
+    return transfer.retry_suspense(reports, arrivals, t.attachments.select("name"), t.bills, ctl)
