@@ -168,3 +168,69 @@ def detail_charges(lines: DataFrame, in_sequence: DataFrame | None = None) -> Da
             .withColumn("start_date", F.to_date(F.expr("try_to_timestamp(start_date, 'yyyy-MM-dd')")))
             .withColumn("charge_type", F.upper(F.trim("charge_type")))
             .withColumn("currency", F.upper(F.trim("currency"))))
+
+
+UNKNOWN_REF = "unknown service ref"
+NO_PRODUCT_CODE = "no product code"
+UNKNOWN_SITE = "unknown site"
+UNKNOWN_ACCOUNT = "unknown account"
+NO_MARKUP = "no mark-up"
+
+
+def enrich_supplier_charges(charges: DataFrame, refs: DataFrame, codes: DataFrame, sites: DataFrame,
+                            accounts: DataFrame) -> DataFrame:
+    """Look up each supplier charge's customer (by service ref), product code
+    (by customer and charge type), site account and account; the first miss
+    is the reject reason.
+
+    Lookups: ``refs(service_ref, customer)``, ``codes(customer, charge_type,
+    product_code)``, ``sites(customer, site, account_no)``,
+    ``accounts(account_no)``.
+    """
+    acc = accounts.select("account_no").distinct().withColumn("_acc", F.lit(True))
+    j = (charges.join(refs, "service_ref", "left")
+         .join(codes, ["customer", "charge_type"], "left")
+         .join(sites, ["customer", "site"], "left")
+         .join(acc, "account_no", "left"))
+    reason = (F.when(F.col("customer").isNull(), F.lit(UNKNOWN_REF))
+              .when(F.col("product_code").isNull(), F.lit(NO_PRODUCT_CODE))
+              .when(F.col("account_no").isNull(), F.lit(UNKNOWN_SITE))
+              .when(F.col("_acc").isNull(), F.lit(UNKNOWN_ACCOUNT)))
+    return (j.withColumn("reason", reason)
+            .withColumn("status", F.when(F.col("reason").isNull(), F.lit("ACCEPTED")).otherwise(F.lit("REJECTED")))
+            .drop("_acc"))
+
+
+def apply_markup(enriched: DataFrame, markups: DataFrame, already: DataFrame | None = None) -> DataFrame:
+    """Mark up accepted charges not yet marked up: ``amount × (1 + percent /
+    100)``, half up to 2 places, by customer and product code.  Charges with
+    no mark-up rule are kept with status ``no mark-up`` so they can be
+    counted."""
+    rows = enriched.filter(F.col("status") == "ACCEPTED")
+    if already is not None:
+        rows = rows.join(already.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
+    j = rows.join(markups, ["customer", "product_code"], "left")
+    marked = F.round(F.col("amount") * (F.lit(1) + F.col("percent") / F.lit(100)), 2).cast("decimal(18,2)")
+    return j.withColumn("marked_amount", F.when(F.col("percent").isNotNull(), marked)).withColumn(
+        "markup_status", F.when(F.col("percent").isNull(), F.lit(NO_MARKUP)).otherwise(F.lit("MARKED UP")))
+
+
+def summarise_supplier_charges(marked: DataFrame, runs: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Monthly summary charges per customer, account, product code and
+    currency from marked-up detail, held for customers being billed (an
+    active run with an open period); existing summaries are updated by
+    replacing the same keys."""
+    billing = (runs.filter(F.col("active") & F.col("period_end").isNull())
+               .select(F.upper(F.trim("source_group_id")).alias("_busy")).distinct())
+    rows = marked.filter(F.col("markup_status") == "MARKED UP").withColumn(
+        "month", F.trunc("start_date", "month"))
+    keys = ["customer", "account_no", "product_code", "currency", "month"]
+    summary = rows.groupBy(*keys).agg(F.sum("marked_amount").cast("decimal(18,2)").alias("amount"),
+                                      F.count(F.lit(1)).alias("charges"))
+    summary = summary.join(billing, F.upper(F.trim(summary.customer)) == billing._busy, "left")
+    summary = summary.withColumn("status", F.when(F.col("_busy").isNotNull(), F.lit("HELD"))
+                                 .otherwise(F.lit("SUMMARISED"))).drop("_busy")
+    if existing is None:
+        return summary
+    updated = summary.filter(F.col("status") == "SUMMARISED")
+    return existing.join(updated.select(*keys), keys, "left_anti").unionByName(updated, allowMissingColumns=True)
