@@ -85,8 +85,16 @@ def feed_record(records: DataFrame) -> DataFrame:
         "Invoice_Supplementary_Ind": ind[0][F.col("shape")], "Line_Detail_Ind": ind[1][F.col("shape")],
         "Level_Ind": ind[2][F.col("shape")],
     }
-    values = [feed_text(fixed[c]) if c in fixed else feed_text(F.col("fields")[c]) for c in FEED_COLUMNS]
-    return records.withColumn("line", F.array_join(F.array(*values), "|"))
+    # One lambda over the column names, rather than 81 inlined map lookups:
+    # the inlined form compiles to a method too large for the JIT and runs
+    # several times slower.
+    fixed_map = F.create_map(*[x for k, v in fixed.items() for x in (F.lit(k), v.cast("string"))])
+    fixed_names = F.array(*[F.lit(c) for c in fixed])
+    names = F.array(*[F.lit(c) for c in FEED_COLUMNS])
+    values = F.transform(names, lambda c: feed_text(
+        F.when(F.array_contains(fixed_names, c), F.col("_fixed")[c]).otherwise(F.col("fields")[c])))
+    return (records.withColumn("_fixed", fixed_map)
+            .withColumn("line", F.array_join(values, "|")).drop("_fixed"))
 
 
 def attribute_records(df: DataFrame, keys: list[str], spec: list[tuple[str, str, str]], order_base: int = 0) -> DataFrame:
@@ -98,14 +106,19 @@ def attribute_records(df: DataFrame, keys: list[str], spec: list[tuple[str, str,
     items = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(kind).alias("kind"),
                                F.col(col).cast("string").alias("value")) for col, name, kind in spec])
     exploded = df.select(*keys, F.posexplode(items).alias("_pos", "_a"))
-    value = F.col("_a.value")
-    f = F.create_map(
-        F.lit("Source_Data_Name"), F.col("_a.name"), F.lit("Format"), F.col("_a.kind"),
-        F.lit("String_Value"), F.when(F.col("_a.kind") == "S", value),
-        F.lit("Number_Value"), F.when(F.col("_a.kind") == "N", value),
-        F.lit("Date_Value"), F.when(F.col("_a.kind") == "D", F.concat(value, F.lit(" 00:00:00.000"))))
     return exploded.select(*keys, F.lit("attribute").alias("shape"),
-                           (F.col("_pos") + order_base).alias("_attr"), f.alias("fields"))
+                           (F.col("_pos") + order_base).alias("_attr"), attribute_fields(F.col("_a")).alias("fields"))
+
+
+def attribute_fields(item: Column) -> Column:
+    """The filled columns of one ``Source`` attribute record, from a
+    ``struct<name, kind, value>``: the value goes to the column of its kind."""
+    value = item["value"]
+    return F.create_map(
+        F.lit("Source_Data_Name"), item["name"], F.lit("Format"), item["kind"],
+        F.lit("String_Value"), F.when(item["kind"] == "S", value),
+        F.lit("Number_Value"), F.when(item["kind"] == "N", value),
+        F.lit("Date_Value"), F.when(item["kind"] == "D", F.concat(value, F.lit(" 00:00:00.000"))))
 
 
 def sequence_feed_records(records: DataFrame, invoice_key: list[str]) -> DataFrame:
@@ -121,7 +134,13 @@ def sequence_feed_records(records: DataFrame, invoice_key: list[str]) -> DataFra
     by_number = Window.partitionBy(*invoice_key).orderBy(num[F.col("block")], "order")
     by_write = Window.partitionBy(*invoice_key).orderBy(wri[F.col("block")], "order")
     count = F.count(F.lit(1)).over(Window.partitionBy(*invoice_key))
-    out = (records.withColumn("record_seq_no", F.row_number().over(by_number))
+    # Records fan out from far fewer invoice rows; shuffling them by invoice
+    # lets the partition count follow the records, not the invoice rows
+    # they came from.  The key is hashed in reverse order so the planner
+    # keeps this shuffle even where the input is already hashed on the key
+    # (with partitions sized for the invoice rows).
+    out = (records.repartition(*reversed(invoice_key))
+           .withColumn("record_seq_no", F.row_number().over(by_number))
            .withColumn("write_order", F.row_number().over(by_write))
            .withColumn("_count", count))
     trailer_count = F.map_concat(F.col("fields"), F.create_map(F.lit("File_Record_Count"),
