@@ -44,3 +44,41 @@ def test_pipes_in_values_do_not_shift_columns(spark):
     assert len(parts) == 81
     assert parts[feed.FEED_COLUMNS.index("Description")] == "a b"
     assert parts[:4] == ["VSRC", "1", "1", "Invoice"]
+
+
+def test_report_feed_counts_match_each_line_report(spark, odd):
+    from billforge.operators import reports
+    from billforge.operators.invoices import classified_charge_rows
+    from billforge.sources.tables import Tables
+    lines = feed_jobs.report_feed(spark, odd).cache()
+    widths = lines.select(F.size(F.split("line", r"\|", -1)).alias("n")).distinct().collect()
+    assert [r.n for r in widths] == [81]
+    per_invoice = lines.groupBy(*feed_jobs.KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.min("record_seq_no").alias("lo"), F.max("record_seq_no").alias("hi"),
+        F.countDistinct("record_seq_no").alias("d"))
+    assert per_invoice.filter((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("d") != F.col("n"))).count() == 0
+    # Each report, built on its own, gives one detail per row and one attribute
+    # record per report column and row.
+    t = Tables(spark, odd)
+    invoices = feed_jobs.feed_invoices(t, feed_jobs.DEFAULT_SOURCE).select("invoice_no")
+    rows = (classified_charge_rows(t.bills, t.source_charges)
+            .withColumn("rental_vat", F.lit(None).cast("decimal(18,3)"))
+            .withColumn("rental_total", F.lit(None).cast("decimal(18,3)")))
+    def belongs(spec):
+        cond = F.lit(True)
+        if spec.type_code is not None:
+            cond = cond & (F.col("type_code") == spec.type_code)
+        if spec.bucket is not None:
+            cond = cond & (F.col("bucket") == spec.bucket)
+        return cond
+
+    specs = list(reports.LINE_REPORTS.values())
+    joined = rows.join(invoices, "invoice_no")
+    counts = joined.agg(*[F.count(F.when(belongs(spec), 1)).alias(f"r{i}") for i, spec in enumerate(specs)]).first()
+    want_details = sum(counts[f"r{i}"] for i in range(len(specs)))
+    want_attrs = sum(counts[f"r{i}"] * len(spec.columns) for i, spec in enumerate(specs))
+    shapes = {r.shape: r["count"] for r in lines.groupBy("shape").count().collect()}
+    assert shapes.get("supplementary_detail", 0) == want_details
+    assert shapes.get("attribute", 0) == want_attrs
+    assert shapes["supplementary_line"] == per_invoice.count() * len(reports.LINE_REPORTS)
+    lines.unpersist()
