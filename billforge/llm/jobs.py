@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billforge.llm import logistic, quality, sharding, token_counts, tokenize, toxicity
+from billforge.llm import decontamination, logistic, private_data, quality, sharding, token_counts, tokenize, toxicity
 from billforge.llm import top_k as search
 
 
@@ -77,3 +77,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by its text and its source, and whether to keep it."""
     documents = table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     return judged(spark, documents, folder).select("doc_id", "source", "lang", "text_quality", "site_quality", "quality", "keep")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and secrets in every document: counts and places."""
+    found = private_data.find(table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "secret")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
