@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billforge.llm import decontamination, logistic, private_data, quality, sharding, token_counts, tokenize, toxicity
+from billforge.llm import decontamination, logistic, private_data, quality, sharding, similar_sets, token_counts, tokenize, toxicity
 from billforge.llm import top_k as search
 
 
@@ -92,3 +92,10 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "secret")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of near copies: at least 90 % of the words'
+    3-grams in common, directly or through others."""
+    linked = similar_sets.linked_documents(table(spark, folder, "documents"))
+    return linked.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
