@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billforge.llm import decontamination, logistic, private_data, quality, sharding, similar_sets, token_counts, tokenize, toxicity
+from billforge.llm import decontamination, logistic, private_data, quality, repeats, sharding, similar_sets, token_counts, tokenize, toxicity
 from billforge.llm import top_k as search
 
 
@@ -99,3 +99,10 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     3-grams in common, directly or through others."""
     linked = similar_sets.linked_documents(table(spark, folder, "documents"))
     return linked.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents without passages of 20 words or more that stand
+    earlier in the corpus."""
+    left = repeats.without_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -51,7 +51,10 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     holds a set of this size or one it may link to.
 
     Sets of sizes up to u with similarity s differ in at most
-    2 * u * (1 - s) / (1 + s) members."""
+    2 * u * (1 - s) / (1 + s) members.  An empty part says nothing about a set
+    and gives way to the next member.  Two similar sets fail to meet only if
+    this hits all their equal parts and the next members differ each time; for
+    the smallest sets cut at all that is a chance of about 1 in 10,000."""
     size, keys = len(grams), []
     level = int(np.floor(np.log(size) / np.log(CLASS_GROWTH) + 1e-9))
     sums = np.append(np.uint64(0), np.cumsum((grams ^ (grams >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)))
@@ -62,8 +65,9 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         edges = np.append((np.arange(parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64), np.uint64(2 ** 64 - 1))
         at = np.searchsorted(grams, edges)
         at[-1] = size
+        content = np.where(np.diff(at) > 0, np.diff(sums[at]), grams[at[:-1] % size])
         numbers = np.arange(parts, dtype=np.uint64) + np.uint64(own << 32)
-        mixed = (np.diff(sums[at]) ^ (numbers * np.uint64(0xC2B2AE3D27D4EB4F))) * np.uint64(0xD6E8FEB86659FD93)
+        mixed = (content ^ (numbers * np.uint64(0xC2B2AE3D27D4EB4F))) * np.uint64(0xD6E8FEB86659FD93)
         keys.append(mixed ^ (mixed >> np.uint64(32)))
     return np.concatenate(keys).view(np.int64)
 
