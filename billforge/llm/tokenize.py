@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from billforge.llm.byte_bpe import BytePairs, Remembered, read_ranks, split_pieces
 
-MOST_STATES = 150_000
-MOST_PIECES = 1_000_000
+MOST_STATES = 60_000
+MOST_PIECES = 700_000
 
 
 class Transducer:
