@@ -67,7 +67,9 @@ class BytePairs:
         self.tokens = {token for token in ids if len(token) == 1 or
                        len(self.halves[token]) == 2 and self.rank(tuple(self.halves[token])) is not None}
         self.beginnings = {token[:n] for token in self.tokens for n in range(1, len(token))}
-        self.fits = Remembered(self.stay_apart)
+        self.fits = Remembered(self.stay_apart, 1_000_000)
+        self.right_edge = Remembered(lambda token: self.edge(token, 1))
+        self.left_edge = Remembered(lambda token: self.edge(token, 0))
 
     def merge(self, data: bytes, until: int = 1) -> list[bytes]:
         """Merge the neighbours of lowest rank, leftmost first, until none merge
@@ -97,7 +99,7 @@ class BytePairs:
         """Whether nothing merges across the border of two tokens: of the parts
         that meet there, each is gone before their own merge has its turn.  Of
         equal merges the left one comes first."""
-        left, right = self.edge(pair[0], 1), self.edge(pair[1], 0)
+        left, right = self.right_edge[pair[0]], self.left_edge[pair[1]]
         i = j = 0
         while True:
             (a, a_ends), (b, b_ends) = left[i], right[j]

@@ -56,7 +56,7 @@ class PrefixCounter:
 
     def stretch_steps(self, stretch: str) -> bytes:
         space = stretch[:leading_space(stretch).end()]
-        counts = self.piece_counts(space) if space else []
+        counts = self.piece_counts(space) if len(space) > 1 or space == stretch else []
         if len(space) < len(stretch):
             whole, before = [], 0
             for piece in split_pieces(stretch):

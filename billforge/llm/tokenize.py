@@ -3,9 +3,9 @@
 The merge table becomes a finite-state transducer over bytes.  Before it is
 determinised, a state is one way to cut the bytes read so far into tokens, the
 last of them perhaps unfinished; two neighbouring tokens must fit (see
-``byte_bpe``).  The determinised state is the set of all ways still open.  A
-token is emitted as soon as all open ways agree on it, which is after at most
-the longest token's length.  States and steps are worked out when a text first
+``byte_bpe``).  The determinised state is the set of all ways still open, and a
+token is certain once no way begins before its end, which takes at most the
+longest token's length.  States and steps are worked out when a text first
 needs them and are kept, so a step is then one look-up.
 """
 
@@ -35,51 +35,48 @@ class Transducer:
     def start_afresh(self) -> None:
         self.numbers: dict[tuple, int] = {}
         self.states: list[tuple] = []
-        self.steps: list[dict[int, tuple[int, bytes]]] = []
-        self.number((None, (((), b""),)))
+        self.steps: list[dict[int, int]] = []
+        self.number(((None, b""),))
 
-    def number(self, state: tuple) -> int:
-        """The number of a state: the last emitted token, and the open ways as
-        (tokens not yet emitted, bytes of the unfinished token)."""
-        found = self.numbers.setdefault(state, len(self.states))
+    def number(self, ways: tuple) -> int:
+        """The number of a state: its open ways as (token before, bytes of the
+        unfinished token), the finished one last."""
+        found = self.numbers.setdefault(ways, len(self.states))
         if found == len(self.states):
-            self.states.append(state)
+            self.states.append(ways)
             self.steps.append({})
         return found
 
-    def step(self, at: int, byte: int) -> tuple[int, bytes]:
-        """Determinise one step: the next state and the ids emitted."""
-        last, ways = self.states[at]
-        pairs, added, ahead = self.pairs, bytes((byte,)), []
-        for tokens, rest in ways:
+    def step(self, at: int, byte: int) -> int:
+        """Determinise one step.  Exactly one way ends in a finished token."""
+        beginnings, tokens, fits = self.pairs.beginnings, self.pairs.tokens, self.pairs.fits
+        added, ahead, last = bytes((byte,)), [], b""
+        for before, rest in self.states[at]:
             grown = rest + added
-            if grown in pairs.beginnings:
-                ahead.append((tokens, grown))
-            if grown in pairs.tokens:
-                before = tokens[-1] if tokens else last
-                if before is None or pairs.fits[before, grown]:
-                    ahead.append(((*tokens, grown), b""))
-        first, emitted = ahead[0][0], []
-        for i, token in enumerate(first):
-            if any(tokens[i:i + 1] != (token,) for tokens, _ in ahead):
-                break
-            emitted.append(token)
-        if emitted:
-            last, ahead = emitted[-1], [(tokens[len(emitted):], rest) for tokens, rest in ahead]
-        found = self.number((last, tuple(ahead))), b"".join([self.code[token] for token in emitted])
-        self.steps[at][byte] = found
+            if grown in tokens and (before is None or fits[before, grown]):
+                last = grown
+            if grown in beginnings:
+                ahead.append((before, grown))
+        self.steps[at][byte] = found = self.number((*ahead, (last, b"")))
         return found
 
     def encode_piece(self, piece: str) -> bytes:
+        """Ids of a text that nothing splits.  Each state names the last token
+        if the text ended there.  A way that is still open can replace it only
+        within the longest token's length; at the end of the piece the tokens
+        are read off backwards."""
         if len(self.states) > MOST_STATES:
             self.start_afresh()
-        at, out = 0, []
+        at, lasts, steps = 0, [], self.steps
         for byte in piece.encode():
-            at, emitted = self.steps[at].get(byte) or self.step(at, byte)
-            if emitted:
-                out.append(emitted)
-        whole = next(tokens for tokens, rest in self.states[at][1] if not rest)
-        return b"".join(out + [self.code[token] for token in whole])
+            at = steps[at].get(byte) or self.step(at, byte)
+            lasts.append(at)
+        out, end = [], len(lasts)
+        while end:
+            token = self.states[lasts[end - 1]][-1][0]
+            out.append(self.code[token])
+            end -= len(token)
+        return b"".join(out[::-1])
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a text."""
