@@ -15,7 +15,6 @@ Windows are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -174,7 +173,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     dealt = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.pmod(
         F.when(F.col(key).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key)), F.lit(count)).alias("group"))
     probes = dealt.groupBy("group").applyInPandas(
-        partial(anchors, width=width, count=count), "range long, group long, probes binary, blocks binary")
+        lambda rows: anchors(rows, width, count), "range long, group long, probes binary, blocks binary")
     found = probes.groupBy("range").applyInPandas(hits, "group long, range long, bits binary")
     exact = dealt.groupBy("group").cogroup(found.groupBy("group")).applyInPandas(
         lambda rows, hit: candidates(rows, hit, width, window, count), "range long, group long, hashes binary, documents binary")
