@@ -186,7 +186,7 @@ def discount_slots(account: DataFrame, lead: DataFrame) -> DataFrame:
         cols += [f"code_{i}", f"net_{i}"]
     out = (out.withColumn("net", total("net")).withColumn("vat", total("vat"))
            .withColumn("gross", total("gross"))
-           .withColumn("not_applied", F.transform(F.slice("s", 4, 1 << 16), lambda x: x["code"])))
+           .withColumn("not_applied", F.transform(F.slice("s", F.lit(4), F.size("s")), lambda x: x["code"])))
     return out.select(*cols, "net", "vat", "gross", "not_applied")
 
 

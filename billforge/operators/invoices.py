@@ -140,6 +140,11 @@ def annotate_charges(charges: DataFrame) -> DataFrame:
             .filter("bucket IS NOT NULL"))
 
 
+# What the classification reads, and what it needs of an invoice's header.
+CLASS_COLUMNS = ("charge_id", *INVOICE_KEY, "charge_kind", "description", "amount", "prev_amount", "discount", "extracted_at")
+HEADER_COLUMNS = (*INVOICE_KEY, "bill_id", "doc_kind", "source_system", "extracted_at")
+
+
 def classify_charges(bills: DataFrame, charges: DataFrame) -> DataFrame:
     """Every source charge of an invoice with its type code, bucket, rollup
     and signed amount.
@@ -147,7 +152,7 @@ def classify_charges(bills: DataFrame, charges: DataFrame) -> DataFrame:
     One row per ``charge_id`` on an invoice with a known product; circuit
     invoices keep only installs, rentals and sundries and unknown kinds drop.
     """
-    return classified_charge_rows(bills, charges).selectExpr(
+    return classified_charge_rows(bills, charges.select(*CLASS_COLUMNS)).selectExpr(
         "charge_id", "source_group_id", "invoice_no", "product", "type_code", "bucket",
         "rollup", "charge_amount AS amount")
 
@@ -157,7 +162,8 @@ def classified_charge_rows(bills: DataFrame, charges: DataFrame,
     """Classified charges with all their source columns plus the invoice's
     header fields (``product``, ``bill_ref``, ``bill_date`` as
     ``header_bill_date``, ``account_no`` as ``header_account_no``)."""
-    heads = headers if headers is not None else invoice_headers(bills)
+    heads = headers if headers is not None else invoice_headers(
+        bills.select(*HEADER_COLUMNS, "bill_ref", "bill_date", "account_no"))
     heads = heads.filter("product IS NOT NULL").selectExpr(
         *INVOICE_KEY, "product", "bill_ref", "bill_date AS header_bill_date",
         "account_no AS header_account_no")
@@ -173,7 +179,7 @@ def _bucket_sums(charges: DataFrame) -> DataFrame:
     circuit_kinds = ", ".join(f"'{k}'" for k in CIRCUIT_KINDS)
     aggs = [f"sum(CASE WHEN bucket = '{b}' THEN charge_amount END) AS {b}" for b in BUCKETS]
     aggs += ["count(1) AS _n_all", f"count(CASE WHEN kind IN ({circuit_kinds}) THEN 1 END) AS _n_circuit"]
-    return annotate_charges(charges).groupBy(*INVOICE_KEY).agg(*[F.expr(a) for a in aggs])
+    return annotate_charges(charges.select(*CLASS_COLUMNS)).groupBy(*INVOICE_KEY).agg(*[F.expr(a) for a in aggs])
 
 
 def invoice_rollup(bills: DataFrame, charges: DataFrame,
@@ -185,8 +191,9 @@ def invoice_rollup(bills: DataFrame, charges: DataFrame,
     ``keep_header`` adds the header columns (``bill_ref``, ``account_no``,
     ``bill_date``, ``net``, ``vat``, ``total``, ``bill_id``, ...).
     """
-    heads = headers if headers is not None else invoice_headers(bills)
-    heads = heads.filter("product IS NOT NULL")
+    if headers is None:
+        headers = invoice_headers(bills if keep_header else bills.select(*HEADER_COLUMNS))
+    heads = headers.filter("product IS NOT NULL")
     joined = heads.join(_bucket_sums(charges), INVOICE_KEY, "left")
     circuit = f"product = '{CIRCUIT}'"
     bucket_cols = []

@@ -89,12 +89,7 @@ def credit_note_invoices(runs: DataFrame, bills: DataFrame) -> DataFrame:
     date: zero header amounts, the note's amounts as balances and its net as
     the adjustment total."""
     posted = credits.post_credit_notes(bills).filter(F.col("status") == "POSTED")
-    r = runs_op.active_runs(runs).select(
-        "run_id", "group_id", code("product").alias("product"), "period", "period_start",
-        F.coalesce("period_end", F.last_day("period_start")).alias("period_end"),
-        code("source_group_id").alias("_group"))
-    j = posted.withColumn("_group", code("source_group_id")).join(r, ["_group", "product"]).filter(
-        F.col("raised").between(F.col("period_start"), F.col("period_end")))
+    j = runs_op.run_of_note(posted, runs, "group_id", "period")
     zero = F.lit(0).cast("decimal(18,2)")
     return j.select("run_id", "group_id", "product", "period", "source_group_id",
                     F.col("docket_no").alias("invoice_no"), "account_no", "raised", zero.alias("net"),
@@ -119,11 +114,7 @@ def ledger_exceptions(runs: DataFrame, bills: DataFrame, charges: DataFrame) ->
           .select("run_id", F.col("invoice_no").alias("document_no"), "account_no",
                   F.col("net").alias("amount_1"), F.col("_charges").alias("amount_2"), F.lit("E8").alias("type")))
     notes = credits.match_credit_notes(bills).filter(F.col("exception") == "E2")
-    r = runs_op.active_runs(runs).select("run_id", code("source_group_id").alias("_group"),
-                                         code("product").alias("product"), "period_start",
-                                         F.coalesce("period_end", F.last_day("period_start")).alias("_end"))
-    e2 = (notes.withColumn("_group", code("source_group_id")).join(r, ["_group", "product"])
-          .filter(F.col("raised").between(F.col("period_start"), F.col("_end")))
+    e2 = (runs_op.run_of_note(notes, runs)
           .select("run_id", F.col("docket_no").alias("document_no"), "account_no",
                   F.col("note_net").alias("amount_1"), F.col("matched_net").alias("amount_2"),
                   F.lit("E2").alias("type")))

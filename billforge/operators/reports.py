@@ -71,7 +71,6 @@ LINE_REPORTS: dict[str, LineReport] = {
     "voice_callink": LineReport("VCAL", (
         ("Charge_Start_Date", lambda: _c("start_date")),
         ("Charge_End_Date", lambda: _c("stop_date")),
-        ("Charge_Id", lambda: _c("charge_id")),
         ("Charge_Description", lambda: _trimmed("description")),
         ("Charge_Amount", lambda: _c("amount")))),
     "voice_vpn": LineReport("VVPN", (

@@ -19,12 +19,30 @@ def active_runs(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("active"))
 
 
+def period_end() -> F.Column:
+    """A run's last day; an open run ends at the open end."""
+    return F.coalesce(F.col("period_end"), F.lit(OPEN_END).cast("date"))
+
+
+def run_of_note(notes: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
+    """Credit notes (``docket_no``, ``raised``, ``source_group_id``, ``product``)
+    with the active run that books them: of the runs whose period holds the day
+    it was raised, the one that began last.  Each note is booked once."""
+    r = active_runs(runs).select(
+        "run_id", code("source_group_id").alias("_group"), code("product").alias("product"),
+        "period_start", period_end().alias("_end"), *columns)
+    fitting = (notes.withColumn("_group", code("source_group_id")).join(r, ["_group", "product"])
+               .filter(F.col("raised").between(F.col("period_start"), F.col("_end"))))
+    latest = Window.partitionBy("_group", "product", "docket_no", "raised").orderBy(F.desc("period_start"), F.desc("run_id"))
+    return fitting.withColumn("_latest", F.rank().over(latest)).filter("_latest = 1").drop("_group", "_end", "_latest")
+
+
 def _run_keys(runs: DataFrame) -> DataFrame:
     return runs.select(
         "run_id", "group_id", F.col("period").alias("run_period"),
         code("product").alias("run_product"), code("source_group_id").alias("run_sgid"),
         F.col("period_start").alias("run_start"),
-        F.coalesce(F.col("period_end"), F.lit(OPEN_END).cast("date")).alias("run_end"),
+        period_end().alias("run_end"),
         period_ref(F.col("period_start")).alias("run_ref"),
         F.col("vat_exempt").alias("run_vat_exempt"),
         F.col("extract_type").alias("run_extract_type"))

@@ -156,12 +156,15 @@ def check_file_sequence(lines: DataFrame, expected_start: DataFrame | None = Non
 
 
 def detail_charges(lines: DataFrame, in_sequence: DataFrame | None = None) -> DataFrame:
-    """Detail lines of accepted, in-sequence files as typed charges."""
+    """Detail lines of accepted, in-sequence files as typed charges; fields that
+    a shorter line lacks are null."""
     seq = in_sequence if in_sequence is not None else check_file_sequence(lines)
     good = seq.filter("in_sequence").select("file_path")
-    rows = supplier_lines(lines).join(good, "file_path", "left_semi")
+    dates = parse_charge_file_name(lines).select("file_path", F.date_format("file_date", "yyyyMMdd").alias("_day"))
+    rows = supplier_lines(lines).join(good, "file_path", "left_semi").join(dates, "file_path")
     f = F.split(F.col("line"), r"\|", -1)
-    is_detail = F.size(f) == len(DETAIL_FIELDS)
+    is_trailer = F.coalesce(F.try_element_at(f, F.lit(2)) == F.col("_day"), F.lit(False))
+    is_detail = ~is_trailer & (F.size(f) <= len(DETAIL_FIELDS))
     cols = [F.try_element_at(f, F.lit(i + 1)).alias(name) for i, name in enumerate(DETAIL_FIELDS)]
     typed = rows.filter(is_detail).select("file_path", "line_no", *cols)
     return (typed.withColumn("amount", F.col("amount").try_cast("decimal(18,2)"))
