@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billforge.llm.components import kept
+
 # Possessive repeats never go back, which keeps the search linear; a search may
 # begin inside a word only where the last match ended.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -94,7 +96,7 @@ def signs(m: Column) -> Column:
 def private_signs(texts: DataFrame, text: str) -> list[str]:
     """The signs that the classifier takes for private; at most a few thousand
     exist, so the model has a fixed bound."""
-    counts = (texts.select(F.explode(F.transform(matches(F.col(text), IDENTIFIER), signs)).alias("signs"))
+    counts = kept(texts.select(F.explode(F.transform(matches(F.col(text), IDENTIFIER), signs)).alias("signs"))
               .groupBy("signs").agg(F.count("*").cast("double").alias("n")))
     labelers = len(votes(F.struct(F.lit("").alias("match"), F.lit("").alias("before"))))
     vote = lambda signs, i: F.substring(signs, i + 1, 1) == "1"
