@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from billforge.llm.byte_bpe import Remembered
+from billforge.llm.components import kept
 
 WINDOW = 5
 LEAST_SHARE = 0.8
@@ -100,8 +101,9 @@ def contaminated(documents: DataFrame, items: DataFrame, doc_key: str = "doc_id"
     bitmap = np.zeros(BITMAP_BITS, bool)
     bitmap[bits.to_numpy(dtype=np.int64)] = True
     sizes = wanted.groupBy(item_key).agg(F.count("*").alias("_size"))
-    found = (windows(documents, doc_key, text, width, bitmap).groupBy(doc_key, "window").agg(F.min("slots").alias("slots"))
-             .join(wanted, "window"))
+    # Used twice below, and small: the texts are read once.
+    found = kept(windows(documents, doc_key, text, width, bitmap).groupBy(doc_key, "window").agg(F.min("slots").alias("slots"))
+                 .join(wanted, "window"))
     shares = (found.groupBy(doc_key, item_key)
               .agg(F.count("*").alias("_found"), F.min((F.col("slots") == F.col("item_slots"))).alias("same_values"))
               .join(sizes, item_key).withColumn("share", F.col("_found") / F.col("_size"))
