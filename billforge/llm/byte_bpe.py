@@ -1,10 +1,11 @@
-"""Byte-level byte-pair-encoding tables shared by the encoder and the counter.
+"""Byte-level byte-pair encoding as a finite-state transducer, shared by the
+encoder and the counter.
 
 A token sequence is the encoding of its text exactly when every two
 neighbours are: encoding the two tokens' joined bytes gives back those two
 tokens.  ``BytePairs.fits`` answers that question and remembers the answers,
-so callers can walk a text once from left to right instead of merging pairs
-until none is left.
+so ``Transducer`` reads a text once from left to right instead of merging
+pairs until none is left.
 """
 
 from __future__ import annotations
@@ -111,6 +112,49 @@ class BytePairs:
             i, j = (i + 1, j) if a_ends <= b_ends else (i, j + 1)
 
 
+class Transducer:
+    """Reads bytes and names, after each, the last token of the text so far.
+
+    A token may begin at every byte, so the plain machine is in many places at
+    once: in all tokens begun and not finished.  The determinised state is that
+    set; as its members are endings of its longest one, there are no more
+    states than beginnings of tokens.  States and steps are worked out when a
+    text first needs them and are kept.  A step emits the tokens that end with
+    it, and exactly one of them fits the token before it.
+    """
+
+    def __init__(self, pairs: BytePairs):
+        self.pairs = pairs
+        self.steps: dict[bytes, dict[int, tuple]] = {b"": {}}
+
+    def step(self, unfinished: bytes, byte: int) -> tuple:
+        """Determinise one step: the next state with its steps, the tokens of
+        several bytes that end here, longest first, and the one of one byte."""
+        grown = unfinished + bytes((byte,))
+        endings = [grown[i:] for i in range(len(grown))]
+        after = next((e for e in endings if e in self.pairs.beginnings), b"")
+        longer = tuple((len(e), e) for e in endings[:-1] if e in self.pairs.tokens)
+        found = after, self.steps.setdefault(after, {}), longer, endings[-1]
+        self.steps[unfinished][byte] = found
+        return found
+
+    def last_tokens(self, data: bytes) -> list[bytes]:
+        """The last token of the encoding of each prefix, the empty one first."""
+        fits, state, steps, lasts = self.pairs.fits, b"", self.steps[b""], [b""]
+        for byte in data:
+            try:
+                state, steps, longer, token = steps[byte]
+            except KeyError:
+                state, steps, longer, token = self.step(state, byte)
+            for size, ending in longer:
+                before = lasts[-size]
+                if not before or fits[before, ending]:
+                    token = ending
+                    break
+            lasts.append(token)
+        return lasts
+
+
 def read_ranks(content: bytes) -> BytePairs:
     """Tables of a rank file: one base64 token and its rank on each line."""
     return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())})

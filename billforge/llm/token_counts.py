@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from billforge.llm.byte_bpe import BytePairs, Remembered, finder, read_tokenizer, split_pieces
+from billforge.llm.byte_bpe import BytePairs, Remembered, Transducer, finder, read_tokenizer, split_pieces
 
 # Counts inside a stretch don't depend on what stands before it.  White space
 # belongs to the stretch behind it, because a cut within it changes its tokens.
@@ -35,23 +35,15 @@ MOST_STRETCHES = 700_000
 
 class PrefixCounter:
     def __init__(self, pairs: BytePairs, special: list[str]):
-        self.pairs = pairs
+        self.last_tokens = Transducer(pairs).last_tokens
         self.stretches = Remembered(self.stretch_steps, MOST_STRETCHES)
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
 
     def piece_counts(self, piece: str) -> list[int]:
         """Counts after each byte of a text within which nothing is split."""
-        data, tokens, beginnings, fits = piece.encode(), self.pairs.tokens, self.pairs.beginnings, self.pairs.fits
-        size = len(data)
-        last, counts = [None] * (size + 1), [0] * (size + 1)
-        for start in range(size):
-            before = last[start]
-            for end in range(start + 1, size + 1):
-                token = data[start:end]
-                if token in tokens and (before is None or fits[before, token]):
-                    last[end], counts[end] = token, counts[start] + 1
-                if token not in beginnings:
-                    break
+        counts = [0]
+        for token in self.last_tokens(piece.encode())[1:]:
+            counts.append(counts[-len(token)] + 1)
         return counts[1:]
 
     def stretch_steps(self, stretch: str) -> bytes:

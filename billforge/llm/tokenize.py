@@ -1,12 +1,8 @@
 """Byte-level BPE encoding and decoding of text columns.
 
-The merge table becomes a finite-state transducer over bytes.  Before it is
-determinised, a state is one way to cut the bytes read so far into tokens, the
-last of them perhaps unfinished; two neighbouring tokens must fit (see
-``byte_bpe``).  The determinised state is the set of all ways still open, and a
-token is certain once no way begins before its end, which takes at most the
-longest token's length.  States and steps are worked out when a text first
-needs them and are kept, so a step is then one look-up.
+The merge table becomes a lazily determinised finite-state transducer over bytes
+(see ``byte_bpe``), which names the last token of every prefix.  A token is
+certain once no longer one can still cover its end.
 """
 
 from __future__ import annotations
@@ -19,61 +15,25 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billforge.llm.byte_bpe import BytePairs, Remembered, read_ranks, split_pieces
+from billforge.llm.byte_bpe import BytePairs, Remembered, Transducer, read_ranks, split_pieces
 
-MOST_STATES = 60_000
 MOST_PIECES = 700_000
 
 
-class Transducer:
+class Encoder:
     def __init__(self, pairs: BytePairs):
-        self.pairs = pairs
+        self.last_tokens = Transducer(pairs).last_tokens
         self.code = {token: i.to_bytes(4, "little") for token, i in pairs.ids.items()}
         self.pieces = Remembered(self.encode_piece, MOST_PIECES)
-        self.start_afresh()
-
-    def start_afresh(self) -> None:
-        self.numbers: dict[tuple, int] = {}
-        self.states: list[tuple] = []
-        self.steps: list[dict[int, int]] = []
-        self.number(((None, b""),))
-
-    def number(self, ways: tuple) -> int:
-        """The number of a state: its open ways as (token before, bytes of the
-        unfinished token), the finished one last."""
-        found = self.numbers.setdefault(ways, len(self.states))
-        if found == len(self.states):
-            self.states.append(ways)
-            self.steps.append({})
-        return found
-
-    def step(self, at: int, byte: int) -> int:
-        """Determinise one step.  Exactly one way ends in a finished token."""
-        beginnings, tokens, fits = self.pairs.beginnings, self.pairs.tokens, self.pairs.fits
-        added, ahead, last = bytes((byte,)), [], b""
-        for before, rest in self.states[at]:
-            grown = rest + added
-            if grown in tokens and (before is None or fits[before, grown]):
-                last = grown
-            if grown in beginnings:
-                ahead.append((before, grown))
-        self.steps[at][byte] = found = self.number((*ahead, (last, b"")))
-        return found
 
     def encode_piece(self, piece: str) -> bytes:
-        """Ids of a text that nothing splits.  Each state names the last token
-        if the text ended there.  A way that is still open can replace it only
-        within the longest token's length; at the end of the piece the tokens
-        are read off backwards."""
-        if len(self.states) > MOST_STATES:
-            self.start_afresh()
-        at, lasts, steps = 0, [], self.steps
-        for byte in piece.encode():
-            at = steps[at].get(byte) or self.step(at, byte)
-            lasts.append(at)
-        out, end = [], len(lasts)
+        """Ids of a text that nothing splits.  A later byte can replace a token
+        only within the longest token's length; at the end of the piece the
+        tokens are read off backwards."""
+        lasts = self.last_tokens(piece.encode())
+        out, end = [], len(lasts) - 1
         while end:
-            token = self.states[lasts[end - 1]][-1][0]
+            token = lasts[end]
             out.append(self.code[token])
             end -= len(token)
         return b"".join(out[::-1])
@@ -99,14 +59,14 @@ def decode_stream(parts: Iterable[bytes]) -> Iterator[str]:
 
 
 @lru_cache(maxsize=2)
-def transducer(content: bytes) -> Transducer:
-    """One transducer for each rank file and Python worker."""
-    return Transducer(read_ranks(content))
+def encoder(content: bytes) -> Encoder:
+    """One encoder for each rank file and Python worker."""
+    return Encoder(read_ranks(content))
 
 
 @lru_cache(maxsize=2)
 def token_bytes(content: bytes) -> dict[int, bytes]:
-    return {i: token for token, i in transducer(content).pairs.ids.items()}
+    return {int.from_bytes(code, "little"): token for token, code in encoder(content).code.items()}
 
 
 class ByteBpe:
@@ -127,7 +87,7 @@ class ByteBpe:
 
         @F.pandas_udf("binary")
         def encoded(texts: pd.Series) -> pd.Series:
-            encode = transducer(content.value).encode
+            encode = encoder(content.value).encode
             return pd.Series([encode(text or "") for text in texts], dtype=object)
 
         return encoded(text)
