@@ -84,3 +84,19 @@ def expire_trial_reports(requests: DataFrame, files: DataFrame, days: int, as_of
         F.when(found, F.lit(ARCHIVED)).otherwise(F.col("status")).alias("status"),
         F.when(found, F.lit("archived")).otherwise(F.lit("failed")).alias("outcome"),
         found.alias("purge"))
+
+
+def audit_report_files(requests: DataFrame, listing: DataFrame) -> DataFrame:
+    """Rendered files (``area``, ``file_name``, ``size_bytes``) against the
+    requests that expect them, each in its own area."""
+    none = F.lit(0).cast("bigint")
+    expected = requests.select(
+        F.when(F.col("trial"), F.lit(TRIAL_AREA)).otherwise(F.lit(CLOSED_AREA)).alias("area"), "file_name",
+        F.lit(1).alias("requests"), (F.lower(F.trim("status")) == COMPLETED.lower()).cast("int").alias("completed"),
+        F.lit(0).alias("files"), none.alias("size_bytes"))
+    listed = listing.select(F.lower(F.trim("area")).alias("area"), "file_name", F.lit(0).alias("requests"),
+                            F.lit(0).alias("completed"), F.lit(1).alias("files"), F.coalesce("size_bytes", none).alias("size_bytes"))
+    counts = ("requests", "completed", "files", "size_bytes")
+    return (expected.unionByName(listed).groupBy("area", "file_name").agg(*[F.sum(c).alias(c) for c in counts])
+            .withColumn("outcome", F.expr("""CASE WHEN requests = 0 THEN 'unrequested' WHEN files = 0 AND completed > 0 THEN 'missing'
+                WHEN files = 0 THEN 'pending' WHEN files > 1 THEN 'repeated' ELSE 'ok' END""")))

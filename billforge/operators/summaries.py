@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billforge.functions.money import money
 from billforge.functions.text import code
-from billforge.operators.invoices import distinct_bills, distinct_charges, product_of
+from billforge.operators.invoices import HEADER_COLUMNS, distinct_bills, distinct_charges, invoice_headers, product_of
 
 
 def group_period_billing(bills: DataFrame) -> DataFrame:
@@ -49,3 +49,21 @@ def charge_amount_quantiles(charges: DataFrame, accuracy: int = 10000) -> DataFr
     return (c.groupBy("charge_kind").agg(q.alias("_q"))
             .select("charge_kind", money(F.col("_q")[0]).alias("p50"),
                     money(F.col("_q")[1]).alias("p90"), money(F.col("_q")[2]).alias("p99")))
+
+
+def account_bill_movement(bills: DataFrame) -> DataFrame:
+    """Each account's billed net per product and month, and its change since
+    the account's previous billed month.
+
+    Months are summed before the window, which then holds one row for each
+    month of an account.
+    """
+    invoices = invoice_headers(bills.select(*HEADER_COLUMNS, "account_no", "bill_date", "net")).where("product IS NOT NULL")
+    months = (invoices.groupBy(F.trim("account_no").alias("account_no"), "product", F.trunc("bill_date", "month").alias("month"))
+              .agg(F.count("*").alias("invoices"), money(F.sum("net")).alias("net")))
+    earlier = Window.partitionBy("account_no", "product").orderBy("month")
+    change = F.col("net") - F.col("previous_net")
+    pct = F.when(F.col("previous_net") != 0, F.round(change * 100 / F.abs("previous_net"), 2))
+    return (months.withColumn("previous_month", F.lag("month").over(earlier))
+            .withColumn("previous_net", F.lag("net").over(earlier))
+            .withColumn("change", money(change)).withColumn("change_pct", money(pct)))

@@ -184,3 +184,25 @@ def retry_suspense(reports: DataFrame, arrivals: DataFrame, stored: DataFrame, i
                     F.when(F.coalesce(final_ok, F.lit(False)), F.lit(PROCESSED)).otherwise(F.lit(IN_SUSPENSE))
                     .alias("final_status"),
                     F.when(F.coalesce(final_ok, F.lit(False)), ready_at).alias("resolved_at"))
+
+
+def update_account_register(accounts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The account register after the landed manifests.
+
+    An account's newest Control line gives its name and currency, so the order
+    in which manifests are handled does not matter.  A number that the register
+    holds more than once is a conflict and stays as it is.
+    """
+    shown = lambda name, currency: F.struct(F.trim(name).alias("name"), F.upper(F.trim(currency)).alias("currency"))
+    held = (accounts.groupBy(F.trim("account_no").alias("account_no"))
+            .agg(F.count("*").alias("copies"), F.min_by(shown("account_name", "currency"), "account_id").alias("old")))
+    fields = folder_lines(lines, "transfer").withColumn("f", F.split("line", r"\|", -1)).where("f[0] = 'Control' AND size(f) = 11")
+    at = {name: F.col("f")[i] for i, name in enumerate(CONTROL_FIELDS, 1)}
+    newest = (fields.groupBy(F.trim(at["account_no"]).alias("account_no"))
+              .agg(F.max_by(shown(at["account_name"], at["currency"]), F.struct("arrived_at", "file_path", "line_no")).alias("new")))
+    both = held.join(newest, "account_no", "full").where("account_no <> ''")
+    outcome = F.expr("""CASE WHEN copies > 1 THEN 'conflict' WHEN copies IS NULL THEN 'created'
+                        WHEN new IS NOT NULL THEN 'updated' ELSE 'unchanged' END""")
+    value = lambda field: F.when(F.col("copies") > 1, F.col(f"old.{field}")).otherwise(
+        F.coalesce(F.nullif(F.col(f"new.{field}"), F.lit("")), F.col(f"old.{field}")))
+    return both.select("account_no", value("name").alias("account_name"), value("currency").alias("currency"), outcome.alias("outcome"))

@@ -150,3 +150,18 @@ def pivot_local_data(spark: SparkSession, base: str) -> DataFrame:
     """Customer labels pivoted into numbered local-data columns."""
     t = Tables(spark, base)
     return local_data.pivot_local_data(t.billing_runs, t.local_data_items)
+
+
+def voice_adjustments(spark: SparkSession, base: str) -> DataFrame:
+    """Posted voice notes, credits and adjustments apart."""
+    return credits.voice_adjustments(Tables(spark, base).bills)
+
+
+def circuit_adjustments(spark: SparkSession, base: str) -> DataFrame:
+    """Posted circuit credit notes."""
+    return credits.circuit_adjustments(Tables(spark, base).bills)
+
+
+def account_bill_movement(spark: SparkSession, base: str) -> DataFrame:
+    """Each account's monthly billed net against its previous billed month."""
+    return summaries.account_bill_movement(Tables(spark, base).bills)

@@ -167,3 +167,9 @@ def deliver_documents(spark: SparkSession, base: str) -> DataFrame:
     """Copy the export plan's documents to their targets, one outcome each
     (storage roots that do not exist give ``missing``)."""
     return exports.deliver_documents(attachment_export(spark, base))
+
+
+def audit_report_files(spark: SparkSession, base: str) -> DataFrame:
+    """Missing, unrequested and repeated report files."""
+    t = Tables(spark, base)
+    return requests.audit_report_files(t.report_requests, t.report_files)

@@ -153,3 +153,9 @@ def retry_suspense(spark: SparkSession, base: str) -> DataFrame:
     reports, _ = transfer.read_transfer_manifest(t.landed_lines)
     arrivals = t.landed_lines.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
     return transfer.retry_suspense(reports, arrivals, t.attachments.select("name"), t.bills, ctl)
+
+
+def update_account_register(spark: SparkSession, base: str) -> DataFrame:
+    """The account register after all landed transfer manifests."""
+    t = Tables(spark, base)
+    return transfer.update_account_register(t.customer_accounts, t.landed_lines)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billforge.operators import rentals, reports, runs
+from billforge.operators import labelled, local_data, numbers, rentals, reports, runs
 from billforge.operators.invoices import classified_charge_rows, invoice_rollup
 from billforge.plans.billing import AS_OF
 from billforge.sources.tables import Tables
@@ -45,3 +45,28 @@ def voice_usage(spark: SparkSession, base: str) -> DataFrame:
     """Per voice invoice, the five usage buckets and their total."""
     t = Tables(spark, base)
     return reports.voice_usage(invoice_rollup(t.bills, t.source_charges, keep_header=True))
+
+
+def _voice_labels(t: Tables) -> DataFrame:
+    return labelled.voice_labels(local_data.pivot_local_data(t.billing_runs, t.local_data_items), t.billing_runs)
+
+
+def _labelled_numbers(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    charged = numbers.voice_numbers(numbers.allocate_volume_discount(t.billing_numbers, t.bills, t.source_charges))
+    return labelled.labelled_numbers(charged, t.bills, _voice_labels(t))
+
+
+def voice_numbers_local(spark: SparkSession, base: str) -> DataFrame:
+    """Charges of billing numbers with local data, with subtotals by label."""
+    return labelled.voice_numbers_local(_labelled_numbers(spark, base))
+
+
+def voice_usage_local(spark: SparkSession, base: str) -> DataFrame:
+    """Usage of voice invoices with local data, with subtotals by label."""
+    return labelled.voice_usage_local(voice_usage(spark, base), _voice_labels(Tables(spark, base)))
+
+
+def number_download(spark: SparkSession, base: str) -> DataFrame:
+    """Every billing number with its charges and local data."""
+    return labelled.number_download(_labelled_numbers(spark, base))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "billing_runs", "vat_rates", "discount_rules", "bills", "source_charges",
     "billing_numbers", "local_data_items", "code_mappings", "landed_lines",
-    "call_sheets", "report_requests", "attachments",
+    "call_sheets", "report_requests", "attachments", "customer_accounts",
+    "supplier_lookups", "report_files", "error_lists",
 )
 
 
