@@ -54,12 +54,13 @@ def run_invoices(runs: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def eligible_accounts(runs: DataFrame, bills: DataFrame, rules: DataFrame,
-                      rr: DataFrame | None = None) -> DataFrame:
+                      rr: DataFrame | None = None, invoices: DataFrame | None = None) -> DataFrame:
     """Per run and rule, the distinct accounts on the run's invoices that the
     rule may discount: not the rule's lead account, and not an excluded
     account when the rule's exclusion flag is set."""
     rr = rr if rr is not None else run_rules(runs, rules)
-    accounts = run_invoices(runs, bills).select("run_id", "account_no").distinct()
+    invoices = invoices if invoices is not None else run_invoices(runs, bills)
+    accounts = invoices.select("run_id", "account_no").distinct()
     pairs = accounts.join(rr, "run_id")
     excluded = F.col("has_exclusions") & F.coalesce(
         F.array_contains("excluded_accounts", F.col("account_no")), F.lit(False))
@@ -67,10 +68,11 @@ def eligible_accounts(runs: DataFrame, bills: DataFrame, rules: DataFrame,
     return pairs.filter(~excluded & ~is_lead)
 
 
-def _account_totals(runs: DataFrame, bills: DataFrame, charges: DataFrame) -> DataFrame:
+def _account_totals(runs: DataFrame, bills: DataFrame, charges: DataFrame,
+                    invoices: DataFrame | None = None) -> DataFrame:
     """Per run and account: every bucket and rollup total over its invoices."""
     roll = invoice_rollup(bills, charges).select(*INVOICE_KEY, *AMOUNT_COLS)
-    sel = run_invoices(runs, bills)
+    sel = invoices if invoices is not None else run_invoices(runs, bills)
     joined = sel.join(roll, INVOICE_KEY, "inner")
     return joined.groupBy("run_id", "account_no").agg(
         *[money(F.sum(c)).alias(c) for c in AMOUNT_COLS])
@@ -82,7 +84,7 @@ def _vat_milli(exempt: F.Column, v: F.Column) -> F.Column:
 
 def account_discounts(runs: DataFrame, bills: DataFrame, charges: DataFrame, rules: DataFrame,
                       rates: DataFrame, as_of, totals: DataFrame | None = None,
-                      rr: DataFrame | None = None) -> DataFrame:
+                      rr: DataFrame | None = None, invoices: DataFrame | None = None) -> DataFrame:
     """Each eligible account's discount per run and rule.
 
     ``n = -(base × w × r) div 10^7`` and ``t = n × v div 1000`` in
@@ -91,7 +93,7 @@ def account_discounts(runs: DataFrame, bills: DataFrame, charges: DataFrame, rul
     """
     rr = rr if rr is not None else run_rules(runs, rules)
     totals = totals if totals is not None else _account_totals(runs, bills, charges)
-    elig = eligible_accounts(runs, bills, rules, rr)
+    elig = eligible_accounts(runs, bills, rules, rr, invoices)
     v = vat_milli_at(rates, as_of)
     rows = elig.join(totals, ["run_id", "account_no"], "inner")
     base = _base_for(F.col("category"))
@@ -111,7 +113,7 @@ def account_discounts(runs: DataFrame, bills: DataFrame, charges: DataFrame, rul
 
 def lead_account_discounts(runs: DataFrame, bills: DataFrame, charges: DataFrame, rules: DataFrame,
                            rates: DataFrame, as_of, totals: DataFrame | None = None,
-                           rr: DataFrame | None = None) -> DataFrame:
+                           rr: DataFrame | None = None, invoices: DataFrame | None = None) -> DataFrame:
     """The group-wide discount a rule with a lead account gives that lead.
 
     The base is the rule's bucket over all the run's invoices, less the lead's
@@ -126,7 +128,7 @@ def lead_account_discounts(runs: DataFrame, bills: DataFrame, charges: DataFrame
     run_totals = totals.groupBy("run_id").agg(*[money(F.sum(c)).alias("run_" + c) for c in AMOUNT_COLS])
     lead_totals = totals.select("run_id", F.col("account_no").alias("lead_account"),
                                 *[F.col(c).alias("lead_" + c) for c in AMOUNT_COLS])
-    lead_invoice = (run_invoices(runs, bills)
+    lead_invoice = ((invoices if invoices is not None else run_invoices(runs, bills))
                     .groupBy("run_id", F.col("account_no").alias("lead_account"))
                     .agg(F.min("invoice_no").alias("invoice_no")))
     v = vat_milli_at(rates, as_of)
@@ -191,15 +193,15 @@ def discount_slots(account: DataFrame, lead: DataFrame) -> DataFrame:
 
 
 def account_balances(runs: DataFrame, bills: DataFrame, charges: DataFrame, slots: DataFrame,
-                     lead: DataFrame) -> DataFrame:
+                     lead: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
     """Net, VAT and gross balance of each run's invoices: the header amounts
     plus the discounts applied to them.
 
     An account's slot totals land on its lowest invoice number in the run;
-    lead-account discounts also land on the lead's lowest invoice and make up
-    the invoice's ``group_discount``.
+    lead-account discounts also land on the lead's lowest invoice and, as far as
+    their code has a slot, make up the invoice's ``group_discount``.
     """
-    sel = run_invoices(runs, bills)
+    sel = invoices if invoices is not None else run_invoices(runs, bills)
     heads = (bills.filter(code("doc_kind") == "INV").dropDuplicates(["bill_id"])
              .groupBy(*INVOICE_KEY)
              .agg(F.max_by(F.struct("net", "vat", "total"), F.struct("extracted_at", "bill_id")).alias("h")))
@@ -209,7 +211,8 @@ def account_balances(runs: DataFrame, bills: DataFrame, charges: DataFrame, slot
             .select("run_id", F.col("t.source_group_id").alias("source_group_id"),
                     F.col("t.invoice_no").alias("invoice_no"),
                     F.col("net").alias("d_net"), F.col("vat").alias("d_vat"), F.col("gross").alias("d_gross")))
-    grp = (lead.filter(F.col("status") == "APPLIED")
+    left_over = slots.select("run_id", F.col("account_no").alias("lead_account"), F.explode("not_applied").alias("code"))
+    grp = (lead.filter(F.col("status") == "APPLIED").join(left_over, ["run_id", "lead_account", "code"], "left_anti")
            .join(sel.select("run_id", "source_group_id", "invoice_no").distinct(), ["run_id", "invoice_no"])
            .groupBy("run_id", "source_group_id", "invoice_no")
            .agg(money(F.sum("net")).alias("group_discount")))

@@ -290,51 +290,25 @@ def build_report_index(reports: DataFrame) -> DataFrame:
                     F.when(good, F.try_element_at(parts, F.lit(3)))).alias("output_name"))
 
 
-# Error lines end with "<invoice reference>_<report reference>", optionally
-# followed by blanks; the invoice part is the run of name characters before it.
-RETRY_KEY = r"([A-Za-z0-9-]+)_([0-9]+)\s*$"
-
-
-def build_retry_list(error_lines: DataFrame, index: DataFrame) -> DataFrame:
-    """Retry-list lines for the reports named in error lists.
-
-    ``error_lines`` has one row per line of an error file (``file_path``,
-    ``line_no``, ``line``).  The report reference after a line's last
-    underscore, with the invoice reference before it, is looked up in the
-    report index; the index's reference repeats across invoices, so both
-    parts form the key.  Each hit on a real invoice (not the index's
-    ``MISSING`` entry) gives the list line
-    ``report_type,location,invoice_reference_report_ref``, with blanks in the
-    report type turned into underscores, in the list file named like the
-    error file with ``error`` replaced by ``list``.  An index key stored twice
-    resolves to its first location, so each error line gives at most one list
-    line; lines that miss give none, and an error file without hits gives no
-    list at all."""
-    inv = F.regexp_extract("line", RETRY_KEY, 1)
-    ref = F.regexp_extract("line", RETRY_KEY, 2)
-    errors = (error_lines
-              .select("file_path", "line_no",
-                      F.when(inv != "", inv).alias("invoice_reference"),
-                      F.when(ref != "", ref).try_cast("bigint").alias("report_ref"))
-              .filter(F.col("report_ref").isNotNull()))
-    hits = (index.filter((F.col("report_ref") != MISSING_REF) & (F.col("invoice_reference") != MISSING_TEXT))
-            .groupBy("invoice_reference", "report_ref")
-            .agg(F.min(F.struct("location", "report_type")).alias("_hit")))
-    j = errors.join(hits, ["invoice_reference", "report_ref"])
-    folder = F.regexp_extract("file_path", r"^(.*/)?[^/]*$", 1)
-    base = F.regexp_extract("file_path", r"([^/]*)$", 1)
-    return j.select(
-        F.concat(folder, F.regexp_replace(base, "error", "list")).alias("list_file"),
-        F.col("line_no").alias("error_line_no"),
-        F.col("_hit.report_type").alias("report_type"),
-        F.col("_hit.location").alias("location"),
-        "invoice_reference", "report_ref",
-        F.concat_ws(",", F.regexp_replace("_hit.report_type", " ", "_"), F.col("_hit.location"),
-                    F.concat_ws("_", "invoice_reference", "report_ref")).alias("list_line"))
-
-
-# Sources whose rendered reports can be exported.
-RENDERED_SOURCES = ("GCB Data", "Conglom", "MS", "Globaldial", "MMS", "Nostro", "GSO", "Storm")
+def build_retry_list(errors: DataFrame, attachments: DataFrame) -> DataFrame:
+    """Reports to try again: one row for each line of an error list whose last
+    word, ``<invoice>_<reference>``, names a stored report
+    ``<invoice>_<reference>_...``.
+
+    References are numbers, so leading zeros don't count; of several reports
+    with one invoice and reference the first stored one is taken.
+    """
+    number = lambda text: F.regexp_replace(text, "^0+(?=.)", "")
+    part = F.split("name", "_")
+    reports = (attachments.where((F.lower(F.trim("kind")) == "report") & (F.size(part) >= 3))
+               .where(part[1].rlike("^[0-9]+$")).groupBy(part[0].alias("invoice"), number(part[1]).alias("reference"))
+               .agg(F.min_by(F.struct("name", "location"), "attachment_id").alias("report")))
+    last_word = r"(?:^|\s)(\S*)_([0-9]+)\s*$"
+    named = errors.where(F.col("line").rlike(last_word)).select(
+        "error_id", F.replace("file_name", F.lit("error"), F.lit("list")).alias("list_file"),
+        F.regexp_extract("line", last_word, 1).alias("invoice"), number(F.regexp_extract("line", last_word, 2)).alias("reference"))
+    return named.join(reports, ["invoice", "reference"]).select("error_id", "list_file", F.concat_ws(
+        ",", F.replace("report.name", F.lit(" "), F.lit("_")), "report.location", F.concat_ws("_", "invoice", "reference")).alias("retry_line"))
 
 
 def match_rendered_reports(files: DataFrame, invoices: DataFrame, source: str, start, end) -> DataFrame:

@@ -51,19 +51,21 @@ def ledger_invoices(runs: DataFrame, bills: DataFrame, charges: DataFrame, rules
     its late circuit bills, with all buckets, the discounts applied to them,
     and balances.  Status ``OPEN``, load method ``A``."""
     sel = runs_op.new_invoices(runs, bills).join(
-        distinct_bills(bills).select("bill_id", "source_group_id"), "bill_id")
+        distinct_bills(bills).select("bill_id", "source_group_id", F.trim("account_no").alias("account_no")), "bill_id")
+    # Discounts count what this run takes, not what an earlier run took.
+    fresh = sel.drop("bill_id").dropDuplicates(["run_id", *INVOICE_KEY])
     late = late_invoices(runs, bills).select("run_id", "bill_id", "invoice_no", "source_group_id")
-    taken = (sel.withColumn("late", F.lit(False))
+    taken = (sel.drop("account_no").withColumn("late", F.lit(False))
              .unionByName(late.withColumn("late", F.lit(True)))
              .select("run_id", *INVOICE_KEY, "late").dropDuplicates(["run_id", *INVOICE_KEY]))
     heads = invoice_headers(bills)
     roll = invoice_rollup(bills, charges, headers=heads, keep_header=True)
     rr = discounts.run_rules(runs, rules)
-    totals = discounts._account_totals(runs, bills, charges)
-    acc = discounts.account_discounts(runs, bills, charges, rules, rates, as_of, totals=totals, rr=rr)
-    lead = discounts.lead_account_discounts(runs, bills, charges, rules, rates, as_of, totals=totals, rr=rr)
+    totals = discounts._account_totals(runs, bills, charges, fresh)
+    acc = discounts.account_discounts(runs, bills, charges, rules, rates, as_of, totals, rr, fresh)
+    lead = discounts.lead_account_discounts(runs, bills, charges, rules, rates, as_of, totals, rr, fresh)
     slots = discounts.discount_slots(acc, lead)
-    bal = discounts.account_balances(runs, bills, charges, slots, lead).select(
+    bal = discounts.account_balances(runs, bills, charges, slots, lead, fresh).select(
         "run_id", *INVOICE_KEY, "group_discount", "net_balance", "vat_balance", "gross_balance")
     run_keys = runs.select("run_id", "group_id", code("product").alias("product_code"), "period",
                            "period_start", "period_end")

@@ -243,7 +243,7 @@ def circuit_costs(classified: DataFrame, rental_vat: DataFrame, directions: Data
     """Per circuit of the source charges: rental, usage, maintenance, other,
     VAT and total, with the rental and usage date ranges.  ``directions``
     (``circuit_ref, direction``) splits outbound from inbound circuits;
-    without it every circuit counts as outbound."""
+    circuits without one are ``unknown``."""
     rows = (classified.filter(F.col("product") == "CIRCUIT")
             .join(rental_vat.select("charge_id", F.col("vat").alias("_vat")), "charge_id", "left"))
     maint = F.upper(F.trim(F.col("code"))).startswith(maintenance_prefix)
@@ -269,9 +269,10 @@ def circuit_costs(classified: DataFrame, rental_vat: DataFrame, directions: Data
                           .cast("decimal(18,2)"))
            .withColumn("Total", (F.col("Sub_Total") + F.col("VAT")).cast("decimal(18,3)")))
     if directions is not None:
-        out = out.join(directions.withColumnRenamed("circuit_ref", "Circuit_No"), "Circuit_No", "left")
-        return out.withColumn("direction", F.coalesce("direction", F.lit("outbound")))
-    return out.withColumn("direction", F.lit("outbound"))
+        known = directions.select(F.col("circuit_ref").alias("_circuit"), F.lower(F.trim("direction")).alias("direction"))
+        out = out.join(known, code_col("Circuit_No") == F.col("_circuit"), "left").drop("_circuit")
+        return out.withColumn("direction", F.coalesce("direction", F.lit("unknown")))
+    return out.withColumn("direction", F.lit("unknown"))
 
 
 def file_circuit_costs(file_charges: DataFrame, vat_rate) -> DataFrame:

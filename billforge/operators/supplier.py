@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from billforge.functions.text import code
 from billforge.operators.landed import base_name, folder_lines
 
 BAD_NAME = "bad name"
@@ -180,6 +181,16 @@ UNKNOWN_ACCOUNT = "unknown account"
 NO_MARKUP = "no mark-up"
 
 
+def lookup(lookups: DataFrame, kind: str, name: str, *columns: str) -> DataFrame:
+    """One kind of lookup: its code as ``name`` with the columns given
+    (``"old new"`` renames).  Of several rows for a code the first counts."""
+    values = [c.split(" ") for c in columns]
+    rows = lookups.where(F.lower(F.trim("kind")) == kind).withColumn("code", code("code"))
+    keys = ["code"] + (["customer_id"] if ["customer_id", "customer"] in values and kind != "service_ref" else [])
+    first = rows.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(old).alias(new) for old, new in values]), "lookup_id").alias("v"))
+    return first.select(F.col("code").alias(name), "v.*")
+
+
 def enrich_supplier_charges(charges: DataFrame, refs: DataFrame, codes: DataFrame, sites: DataFrame,
                             accounts: DataFrame) -> DataFrame:
     """Look up each supplier charge's customer (by service ref), product code
@@ -187,13 +198,14 @@ def enrich_supplier_charges(charges: DataFrame, refs: DataFrame, codes: DataFram
     is the reject reason.
 
     Lookups: ``refs(service_ref, customer)``, ``codes(customer, charge_type,
-    product_code)``, ``sites(customer, site, account_no)``,
-    ``accounts(account_no)``.
+    product_code)``, ``sites(site, account_no)``, ``accounts(account_no)``.
+    Codes compare trimmed and in upper case.
     """
     acc = accounts.select("account_no").distinct().withColumn("_acc", F.lit(True))
-    j = (charges.join(refs, "service_ref", "left")
+    j = (charges.withColumn("service_ref", code("service_ref")).withColumn("site", code("site"))
+         .join(refs, "service_ref", "left")
          .join(codes, ["customer", "charge_type"], "left")
-         .join(sites, ["customer", "site"], "left")
+         .join(sites, "site", "left")
          .join(acc, "account_no", "left"))
     reason = (F.when(F.col("customer").isNull(), F.lit(UNKNOWN_REF))
               .when(F.col("product_code").isNull(), F.lit(NO_PRODUCT_CODE))
@@ -224,13 +236,13 @@ def summarise_supplier_charges(marked: DataFrame, runs: DataFrame, existing: Dat
     active run with an open period); existing summaries are updated by
     replacing the same keys."""
     billing = (runs.filter(F.col("active") & F.col("period_end").isNull())
-               .select(F.upper(F.trim("source_group_id")).alias("_busy")).distinct())
+               .select(F.col("group_id").alias("_busy")).distinct())
     rows = marked.filter(F.col("markup_status") == "MARKED UP").withColumn(
         "month", F.trunc("start_date", "month"))
     keys = ["customer", "account_no", "product_code", "currency", "month"]
     summary = rows.groupBy(*keys).agg(F.sum("marked_amount").cast("decimal(18,2)").alias("amount"),
                                       F.count(F.lit(1)).alias("charges"))
-    summary = summary.join(billing, F.upper(F.trim(summary.customer)) == billing._busy, "left")
+    summary = summary.join(billing, summary.customer == billing._busy, "left")
     summary = summary.withColumn("status", F.when(F.col("_busy").isNotNull(), F.lit("HELD"))
                                  .otherwise(F.lit("SUMMARISED"))).drop("_busy")
     if existing is None:

@@ -123,10 +123,10 @@ def build_report_index(spark: SparkSession, base: str) -> DataFrame:
     return documents.build_report_index(t.attachments.filter(F.lower(F.trim("kind")) == "report"))
 
 
-def retry_lists(spark: SparkSession, base: str, error_lines: DataFrame) -> DataFrame:
-    """Retry-list lines for the error lines given (``file_path``, ``line_no``,
-    ``line``), looked up in the index of the stored report files."""
-    return documents.build_retry_list(error_lines, build_report_index(spark, base))
+def build_retry_list(spark: SparkSession, base: str) -> DataFrame:
+    """Stored reports named in the error lists, to be tried again."""
+    t = Tables(spark, base)
+    return documents.build_retry_list(t.error_lists, t.attachments)
 
 
 def rendered_report_export(spark: SparkSession, base: str, source: str = EXPORT_SOURCE,

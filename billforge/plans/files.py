@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billforge.operators import calls, invoice_file, rental_file, supplier, transfer
+from billforge.operators.documents import run_summary
 from billforge.operators.runs import vat_milli_at
 from billforge.plans.billing import AS_OF
 from billforge.sources.tables import Tables
@@ -159,3 +160,41 @@ def update_account_register(spark: SparkSession, base: str) -> DataFrame:
     """The account register after all landed transfer manifests."""
     t = Tables(spark, base)
     return transfer.update_account_register(t.customer_accounts, t.landed_lines)
+
+
+def enrich_supplier_charges(spark: SparkSession, base: str) -> DataFrame:
+    """Supplier charges with customer, product code and account, or the reason
+    for rejecting them."""
+    t = Tables(spark, base)
+    look = lambda *names: supplier.lookup(t.supplier_lookups, *names)
+    return supplier.enrich_supplier_charges(
+        supplier.detail_charges(t.landed_lines), look("service_ref", "service_ref", "customer_id customer"),
+        look("product_code", "charge_type", "customer_id customer", "target product_code"),
+        look("site", "site", "target account_no").withColumn("account_no", F.trim("account_no")),
+        t.customer_accounts.select(F.trim("account_no").alias("account_no")))
+
+
+def apply_markup(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted supplier charges with their marked-up amount."""
+    markups = supplier.lookup(Tables(spark, base).supplier_lookups, "markup", "product_code", "customer_id customer", "markup_pct percent")
+    charges = enrich_supplier_charges(spark, base).withColumn("product_code", F.upper(F.trim("product_code")))
+    return supplier.apply_markup(charges, markups)
+
+
+def summarise_supplier_charges(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly charges per customer out of the marked-up supplier charges."""
+    return supplier.summarise_supplier_charges(apply_markup(spark, base), Tables(spark, base).billing_runs)
+
+
+def supplier_charge_intake(spark: SparkSession, base: str) -> DataFrame:
+    """Counts per outcome of supplier files, charges, mark-ups and summaries."""
+    lines = Tables(spark, base).landed_lines
+    placed = supplier.check_file_sequence(lines).select("file_path", "in_sequence")
+    files = supplier.accept_charge_files(lines).join(placed, "file_path", "left")
+    file_status = F.when(~F.col("accepted"), F.lit("rejected")).when(F.col("in_sequence"), F.lit("loaded")).otherwise(F.lit("out of sequence"))
+    outcome = lambda rows, kind, status: rows.select(F.lit(kind).alias("kind"), status.alias("status"))
+    return run_summary(
+        outcome(files, "file", file_status)
+        .unionByName(outcome(enrich_supplier_charges(spark, base), "charge", F.coalesce("reason", F.lit("accepted"))))
+        .unionByName(outcome(apply_markup(spark, base), "mark-up", F.col("markup_status")))
+        .unionByName(outcome(summarise_supplier_charges(spark, base), "summary", F.col("status"))))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billforge.operators import discounts, invoice_file, ledger, local_data, rentals, reports, runs
+from billforge.operators import discounts, invoice_file, ledger, local_data, rentals, reports, runs, supplier
 from billforge.operators import invoices as inv
 from billforge.plans.billing import AS_OF
 from billforge.plans.files import FILE_VAT_RATE
@@ -106,7 +106,8 @@ def circuit_costs_by_direction(spark: SparkSession, base: str, as_of: str = AS_O
     rows = inv.classified_charge_rows(t.bills, t.source_charges)
     vat = rentals.rental_vat(t.bills, t.source_charges, t.billing_runs, runs.vat_milli_at(t.vat_rates, as_of),
                              classified=rows)
-    source = reports.circuit_costs(rows, vat)
+    directions = supplier.lookup(t.supplier_lookups, "circuit_direction", "circuit_ref", "target direction")
+    source = reports.circuit_costs(rows, vat, directions)
     files = reports.file_circuit_costs(invoice_file.read_invoice_file(t.landed_lines, t.code_mappings),
                                        FILE_VAT_RATE)
     return source.unionByName(files.select(*source.columns)).withColumn("Inv_Date", F.col("Inv_Date"))

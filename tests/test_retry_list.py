@@ -1,61 +1,24 @@
-"""Retry lists from error lines, checked against a plain Python version of
-the rule on small hand-made rows (odd lines included)."""
+"""Retry lists from error lines, on small made-up rows with odd lines."""
 
-import re
-
-from billforge.operators.documents import build_report_index, build_retry_list
+from billforge.operators.documents import build_retry_list
 
 REPORTS = [
-    # (location, name) of stored report files; two files share one key.
-    ("live/00/0/VB0000000001_3_Summary.pdf", "VB0000000001_3_Summary.pdf"),
-    ("archive/00/0/VB0000000001_3_Summary.pdf", "VB0000000001_3_Summary.pdf"),
-    ("live/00/0/VB0000000001_4_Call Detail.pdf", "VB0000000001_4_Call Detail.pdf"),
-    ("live/00/0/CB0000000002_3_Summary.pdf", "CB0000000002_3_Summary.pdf"),
-    ("live/00/0/badname.pdf", "badname.pdf"),
-    ("live/00/0/CB0000000009_x_Summary.pdf", "CB0000000009_x_Summary.pdf"),
+    (2, "report", "live/b", "VB1_3_Summary.pdf"), (1, " Report", "archive/a", "VB1_03_Call Detail.pdf"),
+    (3, "report", "live/c", "CB2_3_Summary.pdf"), (4, "report", "live/d", "badname.pdf"),
+    (5, "report", "live/e", "CB9_x_Summary.pdf"), (6, "other", "live/f", "CB8_1_Summary.pdf"),
 ]
-
 ERRORS = [
-    ("errors/run1_error.txt", 1, "Failed to render report VB0000000001_3"),
-    ("errors/run1_error.txt", 2, "Failed to render report VB0000000001_4   "),
-    ("errors/run1_error.txt", 3, "Failed to render report CB0000000002_3"),
-    ("errors/run1_error.txt", 4, "Failed to render report CB0000000002_99"),
-    ("errors/run1_error.txt", 5, "no reference on this line"),
-    ("errors/run1_error.txt", 6, None),
-    ("errors/run1_error.txt", 7, "Failed to render report VB0000000001_3"),
-    ("errors/run2_error.txt", 1, "Failed to render report XX0000000000_1"),
-    ("errors/run2_error.txt", 2, "trailing underscore_"),
-    ("errors/run3_error.txt", 1, "retry MISSING_-1"),
-    ("run4_error.txt", 1, "Failed VB0000000001_4"),
+    (1, "errors/run1_error.txt", "Failed to render VB1_3"), (2, "errors/run1_error.txt", "Failed to render CB2_003  "),
+    (3, "errors/run1_error.txt", "Failed CB2_99"), (4, "errors/run1_error.txt", "no reference on this line"),
+    (5, "errors/run1_error.txt", None), (6, "run2_error.txt", "CB8_1"), (7, "run2_error.txt", "trailing underscore_"),
+    (8, "run2_error.txt", "VB1_3 is not the last word"), (9, "run2_error.txt", "VB1_3"),
 ]
 
 
-def brute_force(errors, reports):
-    index = {}
-    for loc, name in sorted(reports):
-        parts = re.sub(r"\.[^.]*$", "", name).split("_", 2)
-        if len(parts) == 3 and parts[1].isdigit():
-            index.setdefault((parts[0], int(parts[1])), (loc, parts[2]))
-    out = []
-    for path, no, line in errors:
-        m = re.search(r"([A-Za-z0-9-]+)_([0-9]+)\s*$", line or "")
-        if not m or (m.group(1), int(m.group(2))) not in index:
-            continue
-        inv, ref = m.group(1), int(m.group(2))
-        loc, typ = index[(inv, ref)]
-        folder, base = path.rsplit("/", 1) if "/" in path else ("", path)
-        list_file = (folder + "/" if folder else "") + base.replace("error", "list")
-        out.append((list_file, no, typ, loc, inv, ref, f"{typ.replace(' ', '_')},{loc},{inv}_{ref}"))
-    return sorted(out)
-
-
-def test_retry_list_matches_plain_rule(spark):
-    reports = spark.createDataFrame(REPORTS, "location string, name string")
-    errors = spark.createDataFrame(ERRORS, "file_path string, line_no bigint, line string")
-    got = sorted(tuple(r) for r in build_retry_list(errors, build_report_index(reports)).collect())
-    want = brute_force(ERRORS, REPORTS)
-    assert got == want
-    # Files without hits (run2, run3) give no list; repeated index keys give one line each.
-    assert {g[0] for g in got} == {"errors/run1_list.txt", "run4_list.txt"}
-    assert [g[1] for g in got if g[0] == "errors/run1_list.txt"] == [1, 2, 3, 7]
-    assert got[1][6] == "Call_Detail,live/00/0/VB0000000001_4_Call Detail.pdf,VB0000000001_4"
+def test_retry_list_names_the_first_stored_report(spark):
+    reports = spark.createDataFrame(REPORTS, "attachment_id long, kind string, location string, name string")
+    errors = spark.createDataFrame(ERRORS, "error_id long, file_name string, line string")
+    assert sorted(map(tuple, build_retry_list(errors, reports).collect())) == [
+        (1, "lists/run1_list.txt", "VB1_03_Call_Detail.pdf,archive/a,VB1_3"),
+        (2, "lists/run1_list.txt", "CB2_3_Summary.pdf,live/c,CB2_3"),
+        (9, "run2_list.txt", "VB1_03_Call_Detail.pdf,archive/a,VB1_3")]
