@@ -51,7 +51,13 @@ def route_report_requests(requests: DataFrame) -> DataFrame:
 
 
 def _produced(files: DataFrame) -> DataFrame:
-    return files.select(F.col("file_name").alias("_produced")).distinct()
+    return files.select(F.lower(F.trim("area")).alias("_area"), F.col("file_name").alias("_produced")).distinct()
+
+
+def _with_file(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Requests with the file (``_produced``) that lies in their own area."""
+    area = F.when(F.col("trial"), F.lit(TRIAL_AREA)).otherwise(F.lit(CLOSED_AREA))
+    return requests.join(_produced(files), (F.col("file_name") == F.col("_produced")) & (area == F.col("_area")), "left")
 
 
 def complete_report_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def complete_report_requests(requests: DataFrame, files: DataFrame) -> DataFrame
     else Failed (``PDF not produced`` / ``ZIP not produced``); completed
     non-trial requests are flagged for transfer."""
     req = requests.filter(F.col("status") == IN_PROGRESS)
-    j = req.join(_produced(files), req.file_name == F.col("_produced"), "left")
+    j = _with_file(req, files)
     found = F.col("_produced").isNotNull()
     zipped = F.lower(F.col("file_name")).endswith(".zip")
     return j.select(
@@ -77,7 +83,7 @@ def expire_trial_reports(requests: DataFrame, files: DataFrame, days: int, as_of
     t = F.lit(as_of).cast("timestamp")
     old = requests.filter((F.col("status") == COMPLETED) & F.col("trial")
                           & (F.datediff(F.to_date(t), F.to_date("updated_at")) > days))
-    j = old.join(_produced(files), old.file_name == F.col("_produced"), "left")
+    j = _with_file(old, files)
     found = F.col("_produced").isNotNull()
     return j.select(
         "request_id", "file_name",

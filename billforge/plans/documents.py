@@ -87,11 +87,6 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
     return documents.run_summary(outcomes)
 
 
-def _produced_reports(t: Tables) -> DataFrame:
-    """Report files present in storage: the names of stored report attachments."""
-    return t.attachments.filter(F.lower(F.trim("kind")) == "report").select(F.col("name").alias("file_name"))
-
-
 def route_report_requests(spark: SparkSession, base: str) -> DataFrame:
     """Requested reports routed to a report, parameters, format and area."""
     return requests.route_report_requests(Tables(spark, base).report_requests)
@@ -100,13 +95,13 @@ def route_report_requests(spark: SparkSession, base: str) -> DataFrame:
 def complete_report_requests(spark: SparkSession, base: str) -> DataFrame:
     """In-progress requests completed or failed by whether their file exists."""
     t = Tables(spark, base)
-    return requests.complete_report_requests(t.report_requests, _produced_reports(t))
+    return requests.complete_report_requests(t.report_requests, t.report_files)
 
 
 def expire_trial_reports(spark: SparkSession, base: str, days: int = TRIAL_DAYS, as_of: str = AS_OF) -> DataFrame:
     """Completed trial reports older than ``days`` archived, missing files failed."""
     t = Tables(spark, base)
-    return requests.expire_trial_reports(t.report_requests, _produced_reports(t), days, as_of)
+    return requests.expire_trial_reports(t.report_requests, t.report_files, days, as_of)
 
 
 def register_dropped_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -80,3 +80,12 @@ def test_supplier_charges_are_rejected_by_their_first_miss(spark):
     assert {(r.service_ref, r.charge_type, r.site): r.reason for r in rows} == {
         ("R1", "RENTAL", "S1"): None, ("R1", "USAGE", "S1"): supplier.NO_PRODUCT_CODE, ("R1", "RENTAL", "S3"): supplier.UNKNOWN_SITE,
         ("R1", "RENTAL", "S2"): supplier.UNKNOWN_ACCOUNT, ("R9", "RENTAL", "S1"): supplier.UNKNOWN_REF}
+
+
+def test_a_request_needs_its_file_in_its_own_area(spark):
+    wanted = spark.createDataFrame([(1, "a.pdf", False, "In Progress"), (2, "b.zip", False, "In Progress"), (3, "b.zip", True, "In Progress")],
+                                   "request_id long, file_name string, trial boolean, status string")
+    files = spark.createDataFrame([("closed", "a.pdf"), ("closed", "a.pdf"), ("Trial ", "b.zip")], "area string, file_name string")
+    rows = requests.complete_report_requests(wanted, files).orderBy("request_id").collect()
+    assert [(r.request_id, r.status, r.reason, r.transfer) for r in rows] == [
+        (1, "Completed", None, True), (2, "Failed", "ZIP not produced", False), (3, "Completed", None, False)]
