@@ -1,8 +1,8 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
-Candidates: a hash range cut into one part more than two similar sets may
-differ in leaves them at least one equal part.  Sets that share a part form a
-neighbourhood, and every true link lies within one.
+Candidates: a set that has members in more parts of the hash range than two
+similar sets may differ in has one of these parts in common with each of them.
+Sets that share a part form a neighbourhood, and every true link lies within one.
 
 Inside a neighbourhood, an index lists the sets that hold each n-gram, in order
 of set size.  A set's overlaps with all others are derived from those of the set
@@ -29,6 +29,7 @@ from billforge.llm.decontamination import hash_text, window_hashes
 TILE = 2_000            # sets that meet in one task, twice at most
 BITMAP_BITS = 1 << 23
 CLASS_GROWTH = 1.5
+SPARE_PARTS = 1.1       # so that large sets rarely need a second cut
 
 
 def set_of(text: str | None, width: int, hashes: Remembered) -> np.ndarray:
@@ -46,29 +47,36 @@ def number_of(grams: np.ndarray) -> int:
     return int((mixed.sum() + np.uint64(len(grams))).astype(np.int64))
 
 
+def size_class(size: int) -> int:
+    return int(np.floor(np.log(size) / np.log(CLASS_GROWTH) + 1e-9))
+
+
 def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each part of the hash range, within each class of sizes that
-    holds a set of this size or one it may link to.
-
-    Sets of sizes up to u with similarity s differ in at most
-    2 * u * (1 - s) / (1 + s) members.  An empty part says nothing about a set
-    and gives way to the next member.  Two similar sets fail to meet only if
-    this hits all their equal parts and the next members differ each time; for
-    the smallest sets cut at all that is a chance of about 1 in 10,000."""
+    """Keys of which any two linked sets have one in common: one for each part
+    of the hash range that holds members, within each class of sizes that holds
+    a set of this size or a larger one it may link to.
+
+    Sets of sizes m and n with similarity s differ in at most
+    (m + n) * (1 - s) / (1 + s) members, and so in no more parts.  A set with
+    members in more parts than that shares one of them with every set it is
+    linked with.  If it has too few, as small sets may, it adds the keys of a
+    cut into twice as many parts, and so on.  Of two linked sets, the one that
+    stops first meets the other in its last cut."""
     size, keys = len(grams), []
-    level = int(np.floor(np.log(size) / np.log(CLASS_GROWTH) + 1e-9))
-    sums = np.append(np.uint64(0), np.cumsum((grams ^ (grams >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)))
-    for own in (level, level + 1):
-        if own > level and np.ceil(size * 100 / percent) + 1 < CLASS_GROWTH ** own:
-            break  # no larger set that it may link to belongs to the next class
-        parts = int(2 * CLASS_GROWTH ** (own + 1) * (100 - percent) / (100 + percent)) + 1
-        edges = np.append((np.arange(parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64), np.uint64(2 ** 64 - 1))
-        at = np.searchsorted(grams, edges)
-        at[-1] = size
-        content = np.where(np.diff(at) > 0, np.diff(sums[at]), grams[at[:-1] % size])
-        numbers = np.arange(parts, dtype=np.uint64) + np.uint64(own << 32)
-        mixed = (content ^ (numbers * np.uint64(0xC2B2AE3D27D4EB4F))) * np.uint64(0xD6E8FEB86659FD93)
-        keys.append(mixed ^ (mixed >> np.uint64(32)))
+    largest = size * 100 // percent
+    mixed = (grams ^ (grams >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    for own in range(size_class(size), size_class(largest) + 1):
+        limit = CLASS_GROWTH ** (own + 1)
+        differ = (size + min(largest, int(limit))) * (100 - percent) // (100 + percent)
+        parts, filled = int(SPARE_PARTS * 2 * limit * (100 - percent) / (100 + percent)) + 1, 0
+        while filled <= differ:
+            part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            filled = len(starts)
+            numbers = part[starts] + np.uint64((own << 32) + (parts << 40))
+            key = (np.add.reduceat(mixed, starts) ^ (numbers * np.uint64(0xC2B2AE3D27D4EB4F))) * np.uint64(0xD6E8FEB86659FD93)
+            keys.append(key ^ (key >> np.uint64(32)))
+            parts *= 2
     return np.concatenate(keys).view(np.int64)
 
 

@@ -65,6 +65,15 @@ def test_linked_documents_equal_all_pairs(documents, width, percent):
     assert {r.doc_id: (r.size, r.component) for r in found} == {k: (len(sets[k]), component[k]) for k in sets}
 
 
+@pytest.mark.parametrize("percent,small,large", [(80, 4, 5), (80, 8, 10), (80, 12, 15), (90, 9, 10)])
+def test_short_linked_sets_share_a_key(percent, small, large):
+    rng = np.random.default_rng(11)
+    for _ in range(3000):
+        grams = rng.integers(0, 2 ** 64, large, dtype=np.uint64)
+        keys = [similar_sets.part_keys(np.sort(part), percent) for part in (grams, grams[:small])]
+        assert np.isin(*keys).any()
+
+
 def test_new_shard_only_takes_rows(documents):
     placed = documents.select("*", sharding.shard_of(F.col("doc_id"), [1, 1, 2]).alias("shard"),
                               sharding.shard_of(F.col("doc_id"), [1, 1, 2, 1]).alias("grown"))
