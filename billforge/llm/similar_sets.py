@@ -154,13 +154,13 @@ def linked_documents(documents: DataFrame, key: str = "doc_id", text: str = "tex
         F.col("key").alias(key), "size", F.coalesce("smallest", "key").alias("component"))
 
 
-def true_links(rows: DataFrame, areas: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges (a, b) between sets that are linked, enough to connect them all.
+def sets_of(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """(node, grams): once each, the sets that ``nodes`` names, and few others.
 
-    Large neighbourhoods are cut into tiles, and each pair of tiles meets in a
-    task of its own.  A bitmap of fixed size keeps most sets outside of any
-    neighbourhood from being sent."""
-    bits = areas.select(F.pmod(F.col("node"), F.lit(BITMAP_BITS)).alias("bit")).distinct().toPandas().bit
+    A bitmap of fixed size keeps most others from being sent.  Copies of a set
+    from several input partitions become one before the tasks that compare sets
+    receive them."""
+    bits = nodes.select(F.pmod(F.col("node"), F.lit(BITMAP_BITS)).alias("bit")).distinct().toPandas().bit
     bitmap = np.zeros(BITMAP_BITS, bool)
     bitmap[bits.to_numpy(dtype=np.int64)] = True
     sent = rows.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
@@ -178,6 +178,14 @@ def true_links(rows: DataFrame, areas: DataFrame, width: int, percent: int) -> D
             if found:
                 yield pd.DataFrame({"node": list(found), "grams": list(found.values())})
 
+    return rows.select("text").mapInPandas(wanted, "node long, grams binary").dropDuplicates(["node"])
+
+
+def true_links(rows: DataFrame, areas: DataFrame, width: int, percent: int) -> DataFrame:
+    """Edges (a, b) between sets that are linked, enough to connect them all.
+
+    Large neighbourhoods are cut into tiles, and each pair of tiles meets in a
+    task of its own."""
     sizes = areas.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     placed = areas.join(sizes, "component").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     pairs = placed.select("node", "component", F.explode(F.transform(
@@ -185,13 +193,11 @@ def true_links(rows: DataFrame, areas: DataFrame, width: int, percent: int) -> D
         lambda other: F.struct(F.least("tile", other).alias("x"), F.greatest("tile", other).alias("y")))).alias("pair"))
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("node")
         sets = [np.frombuffer(grams, np.uint64) for grams in group.grams]
         order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), sets[i][:4].tolist()))
         nodes = group.node.to_numpy()[order]
         first = links([sets[i] for i in order], percent)
         return pd.DataFrame({"a": nodes, "b": nodes[first]})[first != np.arange(len(nodes))]
 
-    sets = rows.select("text").mapInPandas(wanted, "node long, grams binary")
-    return (sets.join(pairs, "node").select("node", "grams", "component", "pair.x", "pair.y")
+    return (sets_of(rows, areas, width).join(pairs, "node").select("node", "grams", "component", "pair.x", "pair.y")
             .groupBy("component", "x", "y").applyInPandas(compared, "a long, b long"))

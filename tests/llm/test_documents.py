@@ -74,6 +74,13 @@ def test_short_linked_sets_share_a_key(percent, small, large):
         assert np.isin(*keys).any()
 
 
+def test_copies_in_many_partitions_are_sent_once(spark):
+    rows = spark.range(0, 60, 1, 6).select(F.concat(F.lit("one of three texts "), F.col("id") % 3).alias("text"))
+    nodes = [(similar_sets.number_of(similar_sets.set_of(f"one of three texts {i}", 3, similar_sets.word_hashes())),) for i in range(3)]
+    found = similar_sets.sets_of(rows, spark.createDataFrame(nodes, "node long"), 3).collect()
+    assert sorted(row.node for row in found) == sorted(node for node, in nodes)
+
+
 def test_new_shard_only_takes_rows(documents):
     placed = documents.select("*", sharding.shard_of(F.col("doc_id"), [1, 1, 2]).alias("shard"),
                               sharding.shard_of(F.col("doc_id"), [1, 1, 2, 1]).alias("grown"))
