@@ -111,6 +111,18 @@ def test_changed_numbers_and_names_are_still_found(spark):
     assert found[0] == 1.0 and found.get(1, 0) < 1.0 and set(found) <= {0, 1}
 
 
+def test_one_replaced_word_hides_no_item(spark):
+    # Made-up items of 3 to 30 words, each in a text with its middle word replaced from 5 words on.
+    lengths = [3, 4, 5, 8, 9, 14, 15, 20, 28, 30]
+    item = {n: [f"i{chr(97 + n % 26)}{chr(97 + k)}{'x' * (n // 26)}" for k in range(n)] for n in lengths}
+    texts = {n: " ".join(["some", "other", "words"] * 5 + [w if n < 5 or k != n // 2 else "new" for k, w in enumerate(item[n])] + ["and", "more"] * 5)
+             for n in lengths} | {100: "some other words " * 9, 101: " ".join(item[4][:3]), 102: " ".join(item[8][:4])}
+    items = spark.createDataFrame([(n, " ".join(words)) for n, words in item.items()], "item_id long, text string")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(n, n) for n in lengths]
+
+
 def test_private_data_is_found_and_masked(spark):
     # Invented addresses, numbers and a password.
     texts = ["mail a.b@c.example.org, or +1 (555) 010-9999!", "card 4111 1111 1111 1111 and 4111 1111 1111 1112 é 10.0.0.255 300.1.1.1",
