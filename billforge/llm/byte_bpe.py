@@ -14,7 +14,7 @@ import base64
 import json
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import regex
 
@@ -140,7 +140,46 @@ class Transducer:
 
     def last_tokens(self, data: bytes) -> list[bytes]:
         """The last token of the encoding of each prefix, the empty one first."""
-        fits, state, steps, lasts = self.pairs.fits, b"", self.steps[b""], [b""]
+        lasts = [b""]
+        self.read(data, lasts, b"")
+        return lasts
+
+    def tokens(self, parts: Iterable[bytes]) -> Iterator[list[bytes]]:
+        """The encoding of a text that comes in parts.  Before the next part is
+        read, the tokens are emitted on which all that may follow agrees, and
+        the notes of last tokens up to there are dropped."""
+        lasts, state = [b""], b""
+        for part in parts:
+            if len(lasts) > 1:
+                sure = self.agreed(lasts, state)
+                yield self.back_from(sure, lasts)
+                del lasts[:sure]
+            state = self.read(part, lasts, state)
+        yield self.back_from(len(lasts) - 1, lasts)
+
+    def agreed(self, lasts: list[bytes], unfinished: bytes) -> int:
+        """The last place that every encoding still open has a token end at.
+        The next token begins at the end or is one of those unfinished."""
+        end = len(lasts) - 1
+        places = {end} | {end - len(unfinished) + i for i in range(len(unfinished)) if unfinished[i:] in self.pairs.beginnings}
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - len(lasts[last]))
+        return places.pop()
+
+    @staticmethod
+    def back_from(end: int, lasts: list[bytes]) -> list[bytes]:
+        """The tokens up to a place, read off backwards."""
+        found = []
+        while end:
+            found.append(lasts[end])
+            end -= len(lasts[end])
+        return found[::-1]
+
+    def read(self, data: bytes, lasts: list[bytes], state: bytes) -> bytes:
+        """Note the last token after each byte, and return the next state."""
+        fits, steps = self.pairs.fits, self.steps[state]
         for byte in data:
             try:
                 state, steps, longer, token = steps[byte]
@@ -152,7 +191,7 @@ class Transducer:
                     token = ending
                     break
             lasts.append(token)
-        return lasts
+        return state
 
 
 def read_ranks(content: bytes) -> BytePairs:

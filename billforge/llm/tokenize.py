@@ -2,7 +2,8 @@
 
 The merge table becomes a lazily determinised finite-state transducer over bytes
 (see ``byte_bpe``), which names the last token of every prefix.  A token is
-certain once no longer one can still cover its end.
+emitted once all that may follow agrees on it, so long texts that nothing splits
+take no more working memory than short ones.
 """
 
 from __future__ import annotations
@@ -18,25 +19,23 @@ from pyspark.sql import functions as F
 from billforge.llm.byte_bpe import BytePairs, Remembered, Transducer, read_ranks, split_pieces
 
 MOST_PIECES = 700_000
+PART = 4096             # bytes read before tokens are emitted
 
 
 class Encoder:
     def __init__(self, pairs: BytePairs):
-        self.last_tokens = Transducer(pairs).last_tokens
+        self.transducer = Transducer(pairs)
         self.code = {token: i.to_bytes(4, "little") for token, i in pairs.ids.items()}
         self.pieces = Remembered(self.encode_piece, MOST_PIECES)
 
     def encode_piece(self, piece: str) -> bytes:
-        """Ids of a text that nothing splits.  A later byte can replace a token
-        only within the longest token's length; at the end of the piece the
-        tokens are read off backwards."""
-        lasts = self.last_tokens(piece.encode())
-        out, end = [], len(lasts) - 1
-        while end:
-            token = lasts[end]
-            out.append(self.code[token])
-            end -= len(token)
-        return b"".join(out[::-1])
+        """Ids of a text that nothing splits."""
+        data, code = piece.encode(), self.code
+        if len(data) <= PART:
+            lasts = self.transducer.last_tokens(data)
+            return b"".join([code[token] for token in self.transducer.back_from(len(data), lasts)])
+        parts = (data[at:at + PART] for at in range(0, len(data), PART))
+        return b"".join([code[token] for found in self.transducer.tokens(parts) for token in found])
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a text."""

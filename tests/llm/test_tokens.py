@@ -1,6 +1,7 @@
 """Encoding, decoding and counting against the public tokenizer libraries."""
 
 import os
+import random
 from array import array
 
 import pytest
@@ -9,7 +10,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from billforge.llm import token_counts, tokenize
-from billforge.llm.byte_bpe import SPLIT, read_ranks
+from billforge.llm.byte_bpe import SPLIT, Transducer, read_ranks
 
 # Made-up texts with odd white space, endings, numerals and special strings.
 TEXTS = [None, "", " ", "  \n\n x", "don't we'RE '' 'll", "a  b\t\tc ½ ² 12³", "aaaaaaaaaaaaaaaaaaaaa", "naïve 中文 и ß 🙂🙂",
@@ -31,6 +32,25 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     assert [row.decoded for row in rows] == [t or "" for t in TEXTS]
 
 
+def test_tokens_are_emitted_while_a_long_run_is_read():
+    with open(file("byte_bpe_multi_50k.tiktoken"), "rb") as content:
+        pairs = read_ranks(content.read())
+    library = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=pairs.ids, special_tokens={})
+    rng = random.Random(5)
+    for letters in ("a", "etaoinshr", "ab"):
+        text, read, emitted = "".join(rng.choices(letters, k=6000)), 0, []
+
+        def parts():
+            nonlocal read
+            for read in range(50, 6001, 50):
+                yield text[read - 50:read].encode()
+
+        for tokens in Transducer(pairs).tokens(parts()):
+            emitted += tokens
+            assert read - len(b"".join(emitted)) <= 500
+        assert [pairs.ids[token] for token in emitted] == library.encode_ordinary(text)
+
+
 def test_stream_decoder_waits_for_whole_characters():
     assert list(tokenize.decode_stream([b"a\xe4", b"\xb8", b"\xadb", b"\xff", b"\xe4"])) == ["a", "中b", "�", "�"]
 
