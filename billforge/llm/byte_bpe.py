@@ -199,13 +199,12 @@ def read_ranks(content: bytes) -> BytePairs:
     return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())})
 
 
-def read_tokenizer(content: bytes) -> tuple[BytePairs, list[str]]:
-    """Tables of a tokenizer JSON file, and its special strings.
+def tokenizer_tables(model: dict) -> tuple[dict[bytes, int], dict[tuple[bytes, bytes], int], list[str]]:
+    """Token ids, ranks of merges and special strings of a tokenizer JSON file.
 
     The file writes each byte as one visible character: printable Latin-1
     characters stand for themselves and the rest follow from U+0100 on.
     """
-    model = json.loads(content)
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
@@ -214,4 +213,10 @@ def read_tokenizer(content: bytes) -> tuple[BytePairs, list[str]]:
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["model"]["merges"]]
     merges = {(raw(a), raw(b)): i for i, (a, b) in enumerate(pairs)}
     ids = {raw(token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    return ids, merges, special
+
+
+def read_tokenizer(content: bytes) -> tuple[BytePairs, list[str]]:
+    """Tables of a tokenizer JSON file, and its special strings."""
+    ids, merges, special = tokenizer_tables(json.loads(content))
     return BytePairs(ids, merges), special

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billforge.llm import decontamination, logistic, private_data, quality, repeats, sharding, similar_sets, token_counts, tokenize, toxicity
+from billforge.llm import (decontamination, logistic, packing, private_data, quality, repeats, sharding, similar_sets, token_counts,
+                           tokenize, toxicity, whitening)
 from billforge.llm import top_k as search
 
 
@@ -106,3 +107,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     earlier in the corpus."""
     left = repeats.without_repeats(table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str, capacity: int = 1024) -> DataFrame:
+    """Every document's pieces and their places in training sequences."""
+    pieces = packing.pieces(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), capacity=capacity)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=capacity)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, scale: int = 64, shift: int = 1_000_000) -> DataFrame:
+    """The first 32 whitened components of every embedding in whole numbers."""
+    vectors = search.whole_vectors(table(spark, folder, "embeddings"), "vec_id", "embedding", scale)
+    shifted = vectors.select("id", F.transform("v", lambda x: x + shift).alias("v"))
+    return whitening.whitened_components(shifted).withColumnRenamed("id", "vec_id")

@@ -21,14 +21,14 @@ SHARD_VECTORS = 8_192   # vectors that meet a batch of queries in one task
 BATCH_QUERIES = 4_096
 
 
-def whole_vectors(df: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
-    """(id, v): vectors as floor(scale * x), leaving out those that are null,
-    empty or hold null or non-finite components; a repeated row counts once."""
+def whole_vectors(df: DataFrame, key: str, vector: str, scale: int, *others: str) -> DataFrame:
+    """(id, v) and other columns asked for: vectors as floor(scale * x), leaving out
+    those that are null, empty or hold null or non-finite components."""
     limit = F.lit(float("inf"))
     x = F.transform(F.col(vector), lambda c: c.cast("double"))
     finite = F.forall(x, lambda c: F.coalesce(~F.isnan(c) & (F.abs(c) < limit), F.lit(False)))
     return (df.where(F.col(key).isNotNull() & (F.size(vector) > 0)).where(finite)
-            .select(F.col(key).cast("long").alias("id"), F.transform(x, lambda c: F.floor(c * scale)).alias("v")))
+            .select(F.col(key).cast("long").alias("id"), F.transform(x, lambda c: F.floor(c * scale)).alias("v"), *others))
 
 
 def best_in(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
