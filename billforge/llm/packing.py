@@ -50,7 +50,7 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         if self.fast is not None:
             try:
-                return np.array(self.fast.encode(text, allowed_special="all"), "<u4")
+                return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
             except ValueError:
                 pass
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4")

@@ -9,7 +9,7 @@ are compared, and all that stand earlier make up the exact repeats.
 Documents are dealt into groups of some megabytes.  Hashes are sent packed, one
 row for a group and a range of hashes, and each at most once per group, so a
 passage that a large share of all documents holds costs a few rows only.
-Windows are told apart by 64-bit hashes.
+Between groups, windows are told apart by 96 bits of hashes.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billforge.llm.byte_bpe import Remembered
-from billforge.llm.decontamination import hash_text
+from billforge.llm.words import hashed_words, mixed, window_hashes
 
-GROUP_BYTES = 4_000_000
+# Groups exchange one row each, so larger corpora have larger groups: they grow
+# with the square root of the corpus, up to 64 MB at 100 TB.
+LEAST_GROUP_BYTES = 4_000_000
+MOST_GROUP_BYTES = 64_000_000
 LAST = np.iinfo(np.int64).max   # documents without a key come last
 
-word_hash = Remembered(lambda word: hash_text(word.decode(errors="surrogateescape")))
-
 
 class Group:
     """The documents of one group as one row of words, in order of their keys."""
@@ -36,21 +36,20 @@ class Group:
     def __init__(self, rows: pd.DataFrame):
         keys = rows["key"].fillna(LAST).astype("int64")
         self.rows = rows.assign(_key=keys, text=rows.text.fillna("")).sort_values(["_key", "text"], kind="stable")
-        self.texts = [text.encode().split() for text in self.rows.text]
-        self.sizes = np.array([len(words) for words in self.texts], np.int64)
+        self.words, self.sizes = hashed_words([text.encode() for text in self.rows.text])
         self.ends = np.cumsum(self.sizes)
-        self.document = np.repeat(np.arange(len(self.texts)), self.sizes)
-        self.words = np.fromiter((word_hash[word] for words in self.texts for word in words), np.uint64, int(self.sizes.sum()))
+        self.document = np.repeat(np.arange(len(self.sizes)), self.sizes)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and starts of all windows that lie in one document."""
-        count = max(len(self.words) - width + 1, 0)
-        total = np.zeros(count, np.uint64)
-        for i in range(width):
-            total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + self.words[i:i + count]
-        starts = np.flatnonzero(np.arange(count) + width <= self.ends[self.document[:count]])
-        total = (total[starts] ^ (total[starts] >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return total, starts
+        hashes = window_hashes(self.words, width)
+        starts = np.flatnonzero(np.arange(len(hashes)) + width <= self.ends[self.document[:len(hashes)]])
+        return hashes[starts], starts
+
+    def checks(self, width: int) -> np.ndarray:
+        """Another 32 bits for each of these windows."""
+        starts = self.windows(width)[1]
+        return (window_hashes(mixed(self.words + np.uint64(width)), width)[starts] >> np.uint64(32)).astype(np.uint32)
 
 
 def ranges(hashes: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:
@@ -100,7 +99,7 @@ def hits(rows: pd.DataFrame) -> pd.DataFrame:
 
 def candidates(rows: pd.DataFrame, found: pd.DataFrame, width: int, window: int, count: int) -> pd.DataFrame:
     """The windows around hits, each with the first document that holds it."""
-    columns = ["range", "group", "hashes", "documents"]
+    columns = ["range", "group", "hashes", "checks", "documents"]
     if rows.empty:
         return packed([], columns)
     group = Group(rows)
@@ -117,9 +116,11 @@ def candidates(rows: pd.DataFrame, found: pd.DataFrame, width: int, window: int,
     hashes, starts = group.windows(window)
     touched = near[starts + window - width + 1] > near[starts]
     unique, first = np.unique(hashes[touched], return_index=True)
+    checks = group.checks(window)[touched][first]
     documents = group.rows._key.to_numpy()[group.document[starts[touched][first]]]
     number = int(rows["group"].iloc[0])
-    return packed([(at, number, unique[part].tobytes(), documents[part].astype(np.int64).tobytes()) for at, part in ranges(unique, count)], columns)
+    return packed([(at, number, unique[part].tobytes(), checks[part].tobytes(), documents[part].astype(np.int64).tobytes())
+                   for at, part in ranges(unique, count)], columns)
 
 
 def later(rows: pd.DataFrame) -> pd.DataFrame:
@@ -127,13 +128,15 @@ def later(rows: pd.DataFrame) -> pd.DataFrame:
     hashes = [np.frombuffer(h, np.uint64) for h in rows.hashes]
     groups = np.repeat(rows["group"].to_numpy(), [len(h) for h in hashes])
     hashes, documents = np.concatenate(hashes), np.concatenate([np.frombuffer(d, np.int64) for d in rows.documents])
-    order = np.lexsort((groups, documents, hashes))
-    hashes, groups = hashes[order], groups[order]
-    repeated = np.append(False, hashes[1:] == hashes[:-1])
-    hashes, groups = hashes[repeated], groups[repeated]
+    checks = np.concatenate([np.frombuffer(c, np.uint32) for c in rows.checks])
+    order = np.lexsort((groups, documents, checks, hashes))
+    hashes, checks, groups = hashes[order], checks[order], groups[order]
+    repeated = np.append(False, (hashes[1:] == hashes[:-1]) & (checks[1:] == checks[:-1]))
+    hashes, checks, groups = hashes[repeated], checks[repeated], groups[repeated]
     order = np.argsort(groups, kind="stable")
     numbers, starts = np.unique(groups[order], return_index=True)
-    return packed([(int(n), part.tobytes()) for n, part in zip(numbers, np.split(hashes[order], starts[1:]))], ["group", "hashes"])
+    return packed([(int(n), hashes[part].tobytes(), checks[part].tobytes()) for n, part in zip(numbers, np.split(order, starts[1:]))],
+                  ["group", "hashes", "checks"])
 
 
 def removed(rows: pd.DataFrame, found: pd.DataFrame, window: int) -> pd.DataFrame:
@@ -146,14 +149,17 @@ def removed(rows: pd.DataFrame, found: pd.DataFrame, window: int) -> pd.DataFram
     repeat = np.ones(len(hashes), bool)
     repeat[np.unique(hashes, return_index=True)[1]] = False
     if len(found):
-        known = np.sort(np.concatenate([np.frombuffer(h, np.uint64) for h in found.hashes]))
-        repeat |= known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+        known = np.concatenate([np.frombuffer(h, np.uint64) for h in found.hashes])
+        order = np.argsort(known)
+        at = order[np.minimum(np.searchsorted(known, hashes, sorter=order), len(known) - 1)]
+        repeat |= (known[at] == hashes) & (np.concatenate([np.frombuffer(c, np.uint32) for c in found.checks])[at] == group.checks(window))
     change = np.zeros(len(group.words) + window + 1, np.int64)
     change[starts[repeat]] += 1
     change[starts[repeat] + window] -= 1
     covered = np.cumsum(change)[:len(group.words)] > 0
     out = []
-    for key, words, end in zip(group.rows["key"], group.texts, group.ends):
+    for key, text, end in zip(group.rows["key"], group.rows.text, group.ends):
+        words = text.encode().split()
         gone = covered[end - len(words):end]
         left = [word for word, g in zip(words, gone.tolist()) if not g] if gone.any() else words
         out.append((None if pd.isna(key) else int(key), len(words), len(words) - len(left), b" ".join(left).decode()))
@@ -169,15 +175,15 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     and rows without a key come last."""
     width = window // 2
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    count = max(1, size // GROUP_BYTES)
+    count = max(1, size // int(min(max(LEAST_GROUP_BYTES, 6.4 * size ** 0.5), MOST_GROUP_BYTES)))
     dealt = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.pmod(
         F.when(F.col(key).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key)), F.lit(count)).alias("group"))
     probes = dealt.groupBy("group").applyInPandas(
         lambda rows: anchors(rows, width, count), "range long, group long, probes binary, blocks binary")
     found = probes.groupBy("range").applyInPandas(hits, "group long, range long, bits binary")
     exact = dealt.groupBy("group").cogroup(found.groupBy("group")).applyInPandas(
-        lambda rows, hit: candidates(rows, hit, width, window, count), "range long, group long, hashes binary, documents binary")
-    repeats = exact.groupBy("range").applyInPandas(later, "group long, hashes binary")
+        lambda rows, hit: candidates(rows, hit, width, window, count), "range long, group long, hashes binary, checks binary, documents binary")
+    repeats = exact.groupBy("range").applyInPandas(later, "group long, hashes binary, checks binary")
     return (dealt.groupBy("group").cogroup(repeats.groupBy("group"))
             .applyInPandas(lambda rows, known: removed(rows, known, window), "key long, n_words long, n_removed long, kept string")
             .withColumnRenamed("key", key))

@@ -15,31 +15,32 @@ Equal sets are handled as one.  They are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billforge.llm.byte_bpe import Remembered
 from billforge.llm.components import components, kept
-from billforge.llm.decontamination import hash_text, window_hashes
+from billforge.llm.words import hashed_words, window_hashes
 
+TEXTS_AT_ONCE = 500
 TILE = 2_000            # sets that meet in one task, twice at most
 BITMAP_BITS = 1 << 23
 CLASS_GROWTH = 1.5
 SPARE_PARTS = 1.1       # so that large sets rarely need a second cut
 
 
-def set_of(text: str | None, width: int, hashes: Remembered) -> np.ndarray:
-    """Sorted hashes of the distinct n-grams; A-Z count as a-z."""
-    words = (text or "").encode().lower().split()
-    return np.unique(window_hashes([hashes[word] for word in words], width)) if words else np.zeros(0, np.uint64)
-
-
-def word_hashes() -> Remembered:
-    return Remembered(lambda word: hash_text(word.decode(errors="surrogateescape")))
+def gram_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:
+    """Each text's distinct n-grams as sorted hashes; A-Z count as a-z."""
+    hashes, counts = hashed_words([(text or "").encode().lower() for text in texts])
+    windows, start = window_hashes(hashes, width), 0
+    for count in counts.tolist():
+        grams = windows[start:start + count - width + 1] if count >= width else window_hashes(hashes[start:start + count], max(count, 1))
+        grams = np.sort(grams)
+        yield grams[np.append(True, grams[1:] != grams[:-1])] if len(grams) else grams
+        start += count
 
 
 def number_of(grams: np.ndarray) -> int:
@@ -122,14 +123,16 @@ def linked_documents(documents: DataFrame, key: str = "doc_id", text: str = "tex
 
     A text with fewer words than ``width`` is one n-gram.  Texts without words
     are linked with nothing.  Of documents without a key, those alone in their
-    component have none there either."""
+    component have none there either.  ``percent`` must be above 50: less similar
+    sets need not share a part."""
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50 and at most 100")
 
     def described(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, seen = word_hashes(), set()
-        for rows in parts:
+        seen = set()
+        for rows in slices(parts):
             found = []
-            for own, content in zip(rows["key"], rows["text"]):
-                grams = set_of(content, width, hashes)
+            for own, grams in zip(rows["key"], gram_sets(rows["text"], width)):
                 number = number_of(grams) if len(grams) else None
                 fresh = number is not None and number not in seen
                 seen.add(number)
@@ -154,6 +157,13 @@ def linked_documents(documents: DataFrame, key: str = "doc_id", text: str = "tex
         F.col("key").alias(key), "size", F.coalesce("smallest", "key").alias("component"))
 
 
+def slices(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, few at a time, which bounds a task's memory."""
+    for rows in parts:
+        for start in range(0, len(rows), TEXTS_AT_ONCE):
+            yield rows.iloc[start:start + TEXTS_AT_ONCE]
+
+
 def sets_of(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """(node, grams): once each, the sets that ``nodes`` names, and few others.
 
@@ -166,11 +176,10 @@ def sets_of(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     sent = rows.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
 
     def wanted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, known, seen = word_hashes(), np.unpackbits(sent.value), set()
-        for batch in parts:
+        known, seen = np.unpackbits(sent.value), set()
+        for batch in slices(parts):
             found = {}
-            for content in batch["text"]:
-                grams = set_of(content, width, hashes)
+            for grams in gram_sets(batch["text"], width):
                 number = number_of(grams)
                 if len(grams) and known[number % BITMAP_BITS] and number not in seen:
                     seen.add(number)

@@ -74,9 +74,14 @@ def test_short_linked_sets_share_a_key(percent, small, large):
         assert np.isin(*keys).any()
 
 
+def test_too_low_similarity_is_refused(documents):
+    with pytest.raises(ValueError):
+        similar_sets.linked_documents(documents, percent=50)
+
+
 def test_copies_in_many_partitions_are_sent_once(spark):
     rows = spark.range(0, 60, 1, 6).select(F.concat(F.lit("one of three texts "), F.col("id") % 3).alias("text"))
-    nodes = [(similar_sets.number_of(similar_sets.set_of(f"one of three texts {i}", 3, similar_sets.word_hashes())),) for i in range(3)]
+    nodes = [(similar_sets.number_of(grams),) for grams in similar_sets.gram_sets([f"one of three texts {i}" for i in range(3)], 3)]
     found = similar_sets.sets_of(rows, spark.createDataFrame(nodes, "node long"), 3).collect()
     assert sorted(row.node for row in found) == sorted(node for node, in nodes)
 
