@@ -13,11 +13,14 @@ MOST_LABELLED = 20_000
 def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, label: str, text: str,
                     most: int = MOST_LABELLED) -> DataFrame:
     """(key, text, label) of at most ``most`` labelled documents.  Rows without
-    key or label are left out; of repeated labels for a key the highest holds."""
+    key or label are left out; of repeated labels for a key the highest holds.
+
+    The chosen keys are few enough to be sent to all tasks, so no text is moved
+    that is not in the sample."""
     chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
               .groupBy(key).agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64(key), key).limit(most))
-    return documents.select(key, text).join(chosen, key).select(F.col(key).alias("key"), F.col(text).alias("text"), "label")
+    return documents.select(key, text).join(F.broadcast(chosen), key).select(F.col(key).alias("key"), F.col(text).alias("text"), "label")
 
 
 def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billforge.llm import logistic
+from billforge.llm.components import kept
 
 CLASSES = np.zeros((256, 6))
 for column, signs in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"?-()", b"!#$%&*@^~|<>=+_/\\{}[]", b" \t\r\n")):
@@ -93,6 +94,7 @@ def judge(documents: DataFrame, beta: np.ndarray, sites: Sequence[str], text: st
     corpus.  Null site values form a site of their own."""
     scored = documents.withColumn("text_quality", text_quality(F.col(text), beta))
     posteriors, corpus = site_posteriors(scored.select(*sites, F.col("text_quality").alias("p")), sites)
+    posteriors = kept(posteriors)   # its size is then known, and few sites are sent to the texts, not the texts to them
     for i, site in enumerate(sites):
         scored = scored.withColumn(f"_site{i}", F.coalesce(F.col(site).cast("string"), F.lit("")))
     joined = scored.join(posteriors, [f"_site{i}" for i in range(len(sites))]).withColumnRenamed("posterior", "site_quality")

@@ -27,7 +27,6 @@ from billforge.llm import logistic
 # Letters that look like a Latin one, and digits and signs used for letters.
 # l, 1 and | are all folded to i.
 LOOK_ALIKE = dict(zip("аеорсухкмтніѕјαεορυικντ013457@$l|", "aeopcyxkmthisjaeopuikvtoieastasii"))
-MOST_TERMS = 5_000
 LEAST_DOCUMENTS = 3
 
 
@@ -54,13 +53,17 @@ class Lexicon:
         self.weights, self.exceptions = weights, exceptions or {}
         self.beta: np.ndarray | None = None
 
-    def features(self, texts: pd.Series) -> np.ndarray:
+    def automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for phrase, weight in [*self.weights.items(), *self.exceptions.items()]:
             automaton.add_word(f" {phrase} ", weight)
+        automaton.make_automaton()
+        return automaton
+
+    @staticmethod
+    def features(automaton: ahocorasick.Automaton, texts: pd.Series) -> np.ndarray:
         rows = np.zeros((len(texts), 3))
         if len(automaton):
-            automaton.make_automaton()
             for i, text in enumerate(texts):
                 folded = fold(text)
                 found = [weight for _, weight in automaton.iter(folded)]
@@ -74,8 +77,9 @@ class Lexicon:
 
         @F.pandas_udf("double")
         def scores(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            automaton = lexicon.automaton()
             for texts in parts:
-                yield pd.Series(logistic.predict(lexicon.features(texts), lexicon.beta))
+                yield pd.Series(logistic.predict(lexicon.features(automaton, texts), lexicon.beta))
 
         return scores(text)
 
@@ -102,26 +106,26 @@ def learn(sample: DataFrame) -> Lexicon:
     """Lexicon, exceptions and score scale from labelled texts (``text``,
     ``label``).  With no toxic example, the lexicon is empty and all scores equal.
 
-    The lexicon keeps the words of highest log-odds, at most MOST_TERMS, so what
-    executors get has a fixed bound."""
+    The lexicon keeps every word of high log-odds.  The sample's bound also bounds
+    their number, and so what executors get."""
     sample = sample.persist()
     try:
         sizes = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
         toxic, other = sizes.get(1, 0) + 1.0, sizes.get(0, 0) + 1.0
         odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("other") + 0.5) / other)
         terms = (term_counts(sample).where(F.col("toxic") >= LEAST_DOCUMENTS).withColumn("weight", odds)
-                 .where("weight > 1.5").orderBy(F.desc("weight"), "phrase").limit(MOST_TERMS).collect())
+                 .where("weight > 1.5").collect())
         weights = {row.phrase: float(row.weight) for row in terms}
         exceptions = {}
         if weights:
-            harmless = (term_counts(sample, set(weights)).where((F.col("other") >= LEAST_DOCUMENTS) & (F.col("toxic") == 0))
-                        .orderBy(F.desc("other"), "phrase").limit(MOST_TERMS).collect())
+            harmless = (term_counts(sample, set(weights)).where((F.col("other") >= LEAST_DOCUMENTS) & (F.col("toxic") == 0)).collect())
             exceptions = {row.phrase: -sum(weights.get(word, 0.0) for word in row.phrase.split()) for row in harmless}
         lexicon = Lexicon(weights, exceptions)
 
         def measured(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            automaton = lexicon.automaton()
             for rows in parts:
-                yield pd.DataFrame(lexicon.features(rows.text), columns=["a", "b", "c"]).assign(label=rows.label.to_numpy())
+                yield pd.DataFrame(lexicon.features(automaton, rows.text), columns=["a", "b", "c"]).assign(label=rows.label.to_numpy())
 
         rows = sample.select("text", "label").mapInPandas(measured, "a double, b double, c double, label int").toPandas()
         lexicon.beta = logistic.fit(rows[["a", "b", "c"]].to_numpy(), rows.label.to_numpy())
