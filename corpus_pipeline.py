@@ -7,7 +7,7 @@ checkpoint folder and reads it again for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billforge.llm import decontamination, jobs, private_data, similar_sets, tokenize
@@ -16,17 +16,21 @@ from billforge.llm.components import kept
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    return jobs.judged(spark, docs, sf_dir).where("keep").select(docs.columns)
+    whole = docs.select("text", "source", "lang", F.struct("*").alias("_document"))
+    return jobs.judged(spark, whole, sf_dir).where("keep").select("_document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its 5-word sequences: the
-    one of smallest doc_id.  Repeated rows leave one; a document without doc_id
-    goes only if it repeats another such row."""
-    linked = similar_sets.linked_documents(docs, width=5, percent=80)
-    gone = linked.where("doc_id != component").select("doc_id").distinct()
-    repeat = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    return (docs.join(gone, "doc_id", "left_anti").withColumn("_repeat", repeat).where("_repeat = 1").select(docs.columns))
+    """One document of each group that shares 80 % of its 5-word sequences.
+
+    Rows are told apart by doc_id and text together, so a text that repeats costs
+    no other text under its doc_id.  Rows equal in both leave one."""
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("_row"), "text", F.struct("*").alias("_document"))
+    linked = similar_sets.linked_documents(keyed, key="_row", width=5, percent=80)
+    rows = kept(linked.groupBy("_row").agg(F.count("*").alias("n"), F.min("component").alias("component")))
+    once = keyed.join(rows.where("component != _row or n > 1").select("_row"), "_row", "left_anti")
+    repeated = keyed.join(rows.where("component = _row and n > 1").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.unionByName(repeated).select("_document.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +41,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and secrets masked and counted anew."""
-    found = private_data.find(docs)
-    masked = found.withColumn("text", private_data.masked(F.col("text"), F.col("spans")))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = private_data.find(docs.select("text", F.struct("*").alias("_document")))
+    masked = found.select(private_data.masked(F.col("text"), F.col("spans")).alias("_masked"), "_document")
+    changed = {"text": F.col("_masked"), "n_chars": F.length("_masked").cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*(changed.get(c, F.col("_document")[c]).alias(c) for c in docs.columns))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
