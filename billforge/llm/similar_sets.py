@@ -29,7 +29,7 @@ TEXTS_AT_ONCE = 500
 TILE = 2_000            # sets that meet in one task, twice at most
 BITMAP_BITS = 1 << 23
 CLASS_GROWTH = 1.5
-SPARE_PARTS = 1.1       # so that large sets rarely need a second cut
+BAND_GROWTH = 2.0       # large neighbourhoods are compared in bands of set sizes
 
 
 def gram_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:
@@ -62,21 +62,24 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     members in more parts than that shares one of them with every set it is
     linked with.  If it has too few, as small sets may, it adds the keys of a
     cut into twice as many parts, and so on.  Of two linked sets, the one that
-    stops first meets the other in its last cut."""
+    stops first meets the other in its last cut.
+
+    Only so many parts are needed as may differ, and one more: counted from the
+    lowest, no more than those that differ stand before the first one in common."""
     size, keys = len(grams), []
     largest = size * 100 // percent
     mixed = (grams ^ (grams >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
     for own in range(size_class(size), size_class(largest) + 1):
         limit = CLASS_GROWTH ** (own + 1)
         differ = (size + min(largest, int(limit))) * (100 - percent) // (100 + percent)
-        parts, filled = int(SPARE_PARTS * 2 * limit * (100 - percent) / (100 + percent)) + 1, 0
+        parts, filled = int(2 * limit * (100 - percent) / (100 + percent)) + 1, 0
         while filled <= differ:
             part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             filled = len(starts)
             numbers = part[starts] + np.uint64((own << 32) + (parts << 40))
             key = (np.add.reduceat(mixed, starts) ^ (numbers * np.uint64(0xC2B2AE3D27D4EB4F))) * np.uint64(0xD6E8FEB86659FD93)
-            keys.append(key ^ (key >> np.uint64(32)))
+            keys.append((key ^ (key >> np.uint64(32)))[:differ + 1])
             parts *= 2
     return np.concatenate(keys).view(np.int64)
 
@@ -147,7 +150,9 @@ def linked_documents(documents: DataFrame, key: str = "doc_id", text: str = "tex
     near = (parts.withColumn("low", F.min("number").over(Window.partitionBy("part")))
             .where("number != low").select(F.col("number").alias("a"), F.col("low").alias("b")))
     areas = components(near)
-    areas = kept(areas.unionByName(areas.select(F.col("component").alias("node"), "component").distinct()))
+    areas = areas.unionByName(areas.select(F.col("component").alias("node"), "component").distinct())
+    sizes = table.where("number is not null").groupBy(F.col("number").alias("node")).agg(F.min("size").alias("size"))
+    areas = kept(areas.join(sizes, "node"))
     labels = components(true_links(rows, areas, width, percent))
 
     joined = table.select("key", "size", "number").join(labels.withColumnRenamed("node", "number"), "number", "left")
@@ -193,11 +198,18 @@ def sets_of(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 def true_links(rows: DataFrame, areas: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges (a, b) between sets that are linked, enough to connect them all.
 
-    Large neighbourhoods are cut into tiles, and each pair of tiles meets in a
-    task of its own."""
-    sizes = areas.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    placed = areas.join(sizes, "component").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
-    pairs = placed.select("node", "component", F.explode(F.transform(
+    A common passage may connect very different texts.  So large neighbourhoods are
+    first cut into bands of set sizes; a band also takes those sets below it that
+    are large enough to link into it.  A band that is still large is cut into tiles,
+    and each pair of tiles meets in a task of its own."""
+    band = lambda size: F.floor(F.log(size) / F.log(F.lit(BAND_GROWTH)) + 1e-9).cast("int")
+    own, highest = band(F.col("size")), band(F.col("size") * 100 / percent)
+    large = areas.groupBy("component").agg((F.count("*") > TILE).alias("large"))
+    banded = areas.join(large, "component").withColumn("band", F.explode(
+        F.when(F.col("large"), F.sequence(own, highest)).otherwise(F.array(F.lit(0)))))
+    sizes = banded.groupBy("component", "band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    placed = banded.join(sizes, ["component", "band"]).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+    pairs = placed.select("node", "component", "band", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("tiles") - 1),
         lambda other: F.struct(F.least("tile", other).alias("x"), F.greatest("tile", other).alias("y")))).alias("pair"))
 
@@ -208,5 +220,5 @@ def true_links(rows: DataFrame, areas: DataFrame, width: int, percent: int) -> D
         first = links([sets[i] for i in order], percent)
         return pd.DataFrame({"a": nodes, "b": nodes[first]})[first != np.arange(len(nodes))]
 
-    return (sets_of(rows, areas, width).join(pairs, "node").select("node", "grams", "component", "pair.x", "pair.y")
-            .groupBy("component", "x", "y").applyInPandas(compared, "a long, b long"))
+    return (sets_of(rows, areas, width).join(pairs, "node").select("node", "grams", "component", "band", "pair.x", "pair.y")
+            .groupBy("component", "band", "x", "y").applyInPandas(compared, "a long, b long"))

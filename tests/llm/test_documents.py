@@ -49,8 +49,9 @@ def test_repeated_passages_leave_their_first_place(documents):
     assert {row.doc_id: (row.n_words, row.n_removed, row.kept) for row in found} == expected
 
 
-@pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
-def test_linked_documents_equal_all_pairs(documents, width, percent):
+@pytest.mark.parametrize("width,percent,tile", [(3, 90, 2_000), (5, 80, 2_000), (5, 80, 3)])
+def test_linked_documents_equal_all_pairs(documents, monkeypatch, width, percent, tile):
+    monkeypatch.setattr(similar_sets, "TILE", tile)
     sets, component = {}, {}
     for key, text, *_ in made_up_documents():
         words = (text or "").lower().split()
