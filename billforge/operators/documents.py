@@ -311,6 +311,10 @@ def build_retry_list(errors: DataFrame, attachments: DataFrame) -> DataFrame:
         ",", F.replace("report.name", F.lit(" "), F.lit("_")), "report.location", F.concat_ws("_", "invoice", "reference")).alias("retry_line"))
 
 
+# Billing sources whose reports are rendered.
+RENDERED_SOURCES = ("GCB Data", "Conglom", "MS", "Globaldial", "GSO", "MMS", "TeleBusiness", "Nostro")
+
+
 def match_rendered_reports(files: DataFrame, invoices: DataFrame, source: str, start, end) -> DataFrame:
     """Split ``invoiceId_reference_type`` file names and check, in order:
     invoice found, invoice of the requested source, tax point in the

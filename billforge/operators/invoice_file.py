@@ -114,7 +114,7 @@ def _blocks(lines: DataFrame) -> DataFrame:
     closes = (b.filter(F.col("rec") == "9999")
               .groupBy("file_path", "block_line_no").agg(F.min("line_no").alias("close_line_no")))
     closed = (closes.join(first_err, "file_path", "left")
-              .filter(F.col("_first_err").isNull() | (F.col("close_line_no") <= F.col("_first_err")))
+              .filter(F.col("_first_err").isNull() | (F.col("close_line_no") < F.col("_first_err")))
               .select("file_path", "block_line_no"))
     return b.join(closed, ["file_path", "block_line_no"], "left_semi")
 
@@ -140,6 +140,11 @@ def read_invoice_file(lines: DataFrame, mappings: DataFrame) -> DataFrame:
     return _charge_rows(_blocks(lines), mappings).drop("block_line_no")
 
 
+def block_charges(lines: DataFrame, mappings: DataFrame) -> DataFrame:
+    """The same rows with their block's line number and key in the ledger."""
+    return _charge_rows(_blocks(lines), mappings).withColumn("source_key", F.concat_ws("/", "file_path", "block_line_no"))
+
+
 def _charge_rows(blocks: DataFrame, mappings: DataFrame) -> DataFrame:
     b = blocks.filter(F.col("rec").isin(*CHARGE_CODES))
     circuits = (mappings.filter(F.lower(F.trim("kind")) == "circuit")

@@ -7,12 +7,16 @@ A ``Control`` line (11 fields) opens an invoice; each ``Report`` line
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billforge.functions.dates import MANIFEST_DATE
 from billforge.functions.sequence import gap_free_index
 from billforge.operators.landed import folder_lines
+from billforge.session import checkpoint_dir
+from billforge.sources.stored import StoredTables
 
 CONTROL_FIELDS = ("customer", "invoice_no", "account_no", "account_name", "source", "currency",
                   "tax_point", "period_from", "period_to", "total")
@@ -206,3 +210,44 @@ def update_account_register(accounts: DataFrame, lines: DataFrame) -> DataFrame:
     value = lambda field: F.when(F.col("copies") > 1, F.col(f"old.{field}")).otherwise(
         F.coalesce(F.nullif(F.col(f"new.{field}"), F.lit("")), F.col(f"old.{field}")))
     return both.select("account_no", value("name").alias("account_name"), value("currency").alias("currency"), outcome.alias("outcome"))
+
+
+def update_attachment_register(attachments: DataFrame, lines: DataFrame) -> DataFrame:
+    """The register of invoice documents after the landed manifests.
+
+    A document is an invoice and a file name.  Its newest Report line gives the tax
+    point, and the location of a document not held before.  One that the register
+    holds more than once is a conflict and stays as it is."""
+    key = ["invoice_no", "file_name"]
+    held = (attachments.groupBy(F.trim("invoice_no").alias("invoice_no"), F.trim("file_name").alias("file_name"))
+            .agg(F.count("*").alias("copies"), F.min_by(F.struct("tax_point", "location"), "attachment_id").alias("old")))
+    reports, _ = read_transfer_manifest(lines)
+    arrivals = lines.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
+    place = F.concat_ws("/", *(F.trim(c) for c in ("customer", "account_no", "invoice_no", "file_name")))
+    newest = (reports.join(arrivals, "file_path").withColumn("location", place)
+              .groupBy(*(F.trim(c).alias(c) for c in key))
+              .agg(F.max_by(F.struct("tax_point", "location"), F.struct("arrived_at", "file_path", "line_no")).alias("new")))
+    both = held.join(newest, key, "full").where("invoice_no <> '' AND file_name <> ''")
+    outcome = F.expr("""CASE WHEN copies > 1 THEN 'conflict' WHEN copies IS NULL THEN 'created'
+                        WHEN new IS NOT NULL THEN 'updated' ELSE 'unchanged' END""")
+    return both.select(
+        *key, F.when(F.endswith("file_name", F.lit(".zip")), "cdr").otherwise("report").alias("item_type"),
+        F.when(F.col("copies") > 1, F.col("old.tax_point")).otherwise(F.coalesce("new.tax_point", "old.tax_point")).alias("tax_point"),
+        F.when(F.col("copies").isNull(), F.col("new.location")).otherwise(F.col("old.location")).alias("location"),
+        outcome.alias("outcome"))
+
+
+def stored_register(state: StoredTables, table: str, rows: DataFrame, key: list[str],
+                    update: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring a stored register up to date and return each row's outcome.
+
+    ``rows``, whose last column is a row number, fill the register the first time.
+    Only slices with created or updated rows are written again; conflicts stay."""
+    number = rows.columns[-1]
+    if not state.holds(table):
+        state.merge(table, rows.withColumns({name: F.trim(name) for name in key}), key, "first load")
+    checkpoint_dir(state.spark)
+    register = update(state.read(table, "")).checkpoint()
+    changed = register.where(F.col("outcome").isin("created", "updated")).withColumn(number, F.lit(0).cast("long"))
+    state.merge(table, changed.select(*rows.columns), key, "transfer manifests")
+    return register

@@ -5,8 +5,7 @@ alloc_j AS (
 ),
 alloc AS (
   SELECT *, CAST(CAST(share_u AS DECIMAL(18,0)) * 0.00001 AS DECIMAL(18,5)) AS share,
-    CAST(round_even(CAST(coalesce(charge, 0) AS DECIMAL(18,5)) + CAST(CAST(share_u AS DECIMAL(18,0)) * 0.00001 AS DECIMAL(18,5)), 4)
-         AS DECIMAL(18,4)) AS total
+    CAST(coalesce(charge, 0) + round(CAST(CAST(share_u AS DECIMAL(18,0)) * 0.00001 AS DECIMAL(18,5)), 4) AS DECIMAL(18,4)) AS total
   FROM (SELECT *, CASE WHEN pool = 0 THEN 0 ELSE
           (CAST(coalesce(charge, 0) * 1000 AS HUGEINT) * CAST(disc * 100 AS HUGEINT) * 100) // CAST(pool * 100 AS HUGEINT)
         END AS share_u FROM alloc_j)

@@ -32,7 +32,7 @@ if_fe AS (SELECT file_path, min(line_no) FILTER (WHERE err IS NOT NULL) AS first
 if_closed AS (
   SELECT c.file_path, c.block_line_no
   FROM (SELECT file_path, block_line_no, min(line_no) AS close_no FROM if_b1 WHERE rec = '9999' GROUP BY ALL) c
-  JOIN if_fe USING (file_path) WHERE if_fe.first_err IS NULL OR c.close_no <= if_fe.first_err
+  JOIN if_fe USING (file_path) WHERE if_fe.first_err IS NULL OR c.close_no < if_fe.first_err
 ),
 if_hd AS (
   SELECT file_path, line_no AS block_line_no, trim(substring(line, 828, 47)) AS account_no,

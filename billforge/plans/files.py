@@ -3,6 +3,7 @@ updates, transfer manifests and call workbooks."""
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from billforge.operators import calls, invoice_file, rental_file, supplier, tran
 from billforge.operators.documents import run_summary
 from billforge.operators.runs import vat_milli_at
 from billforge.plans.billing import AS_OF
+from billforge.session import scratch_path
+from billforge.sources.stored import StoredTables
 from billforge.sources.tables import Tables
 
 # VAT rate applied to fixed-width invoice files when the caller gives none.
@@ -156,10 +159,27 @@ def retry_suspense(spark: SparkSession, base: str) -> DataFrame:
     return transfer.retry_suspense(reports, arrivals, t.attachments.select("name"), t.bills, ctl)
 
 
-def update_account_register(spark: SparkSession, base: str) -> DataFrame:
-    """The account register after all landed transfer manifests."""
+def _register_store(spark: SparkSession, folder: str | None) -> StoredTables:
+    return StoredTables(spark, folder or scratch_path(spark, f"register-{uuid.uuid4().hex}"))
+
+
+def update_account_register(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Bring the stored account register up to date from all landed transfer
+    manifests, and tell what became of each account.  Without a folder the register
+    starts from the accounts table."""
+    t = Tables(spark, base)
+    accounts = t.customer_accounts.select("account_no", "account_name", "currency", "account_id")
+    return transfer.stored_register(_register_store(spark, folder), "accounts", accounts, ["account_no"],
+                                    lambda held: transfer.update_account_register(held, t.landed_lines))
+
+
+def update_attachment_register(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The same for the register of invoice documents, which starts from the
+    attachments table."""
     t = Tables(spark, base)
-    return transfer.update_account_register(t.customer_accounts, t.landed_lines)
+    documents = t.attachments.select("invoice_no", F.col("name").alias("file_name"), "tax_point", "location", "attachment_id")
+    return transfer.stored_register(_register_store(spark, folder), "attachments", documents, ["invoice_no", "file_name"],
+                                    lambda held: transfer.update_attachment_register(held, t.landed_lines))
 
 
 def enrich_supplier_charges(spark: SparkSession, base: str) -> DataFrame:

@@ -3,13 +3,17 @@ reconciliation, the whole ledger load and the reports read from it."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billforge.operators import discounts, invoice_file, ledger, local_data, rentals, reports, runs, supplier
+from billforge.operators import discounts, invoice_file, ledger, ledger_store as stored, local_data, rentals, reports, runs, supplier
 from billforge.operators import invoices as inv
 from billforge.plans.billing import AS_OF
 from billforge.plans.files import FILE_VAT_RATE
+from billforge.session import scratch_path
+from billforge.sources.stored import StoredTables
 from billforge.sources.tables import Tables
 
 
@@ -64,6 +68,24 @@ def replace_ledger_slice(spark: SparkSession, base: str, as_of: str = AS_OF) ->
     return ledger.replace_slice(first, _ledger(t, as_of), ["run_id"])
 
 
+def load_ledger(t: Tables, store: StoredTables) -> None:
+    """Load every active run, then every landed invoice file, into the stored
+    ledger.  Runs and files loaded before are replaced, also by nothing."""
+    for by, rows, slices in (
+            ("billing runs", stored.database_load(t.billing_runs, t.bills, t.source_charges), stored.run_slices(t.billing_runs)),
+            ("invoice files", stored.file_load(t.landed_lines, t.code_mappings, FILE_VAT_RATE), stored.file_slices(t.landed_lines))):
+        store.load({table: (found, slices) for table, found in rows.items()}, by)
+
+
+def ledger_store(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The stored ledger's invoices after loading the same input twice, which
+    leaves one copy.  Without a folder the ledger starts empty."""
+    store = StoredTables(spark, folder or scratch_path(spark, f"ledger-{uuid.uuid4().hex}"))
+    for _ in range(2):
+        load_ledger(Tables(spark, base), store)
+    return store.read("invoices", stored.INVOICES)
+
+
 def voice_consolidated(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Per voice ledger invoice: buckets, discounts and balances with local-data sort items."""
     t = Tables(spark, base)
