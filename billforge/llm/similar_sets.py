@@ -4,7 +4,12 @@ Candidates: a set that has members in more parts of the hash range than two
 similar sets may differ in has one of these parts in common with each of them.
 Sets that share a part form a neighbourhood, and every true link lies within one.
 
-Inside a neighbourhood, an index lists the sets that hold each n-gram, in order
+A common passage can join very different sets in one large neighbourhood.  So sets
+first meet as parity sketches, a small part of their size: each n-gram flips one
+bit, and two sets differ in at least as many n-grams as their sketches in bits.
+What that bound does not part stays together.
+
+Inside a neighbourhood, an index then lists the sets that hold each n-gram, in order
 of set size.  A set's overlaps with all others are derived from those of the set
 before it, which is often highly similar: only the n-grams in which the two
 differ are looked up, and the head of each list, with sets too small to link,
@@ -27,6 +32,7 @@ from billforge.llm.words import hashed_words, window_hashes
 
 TEXTS_AT_ONCE = 500
 TILE = 2_000            # sets that meet in one task, twice at most
+SKETCH_TILE = 20_000    # the same for their sketches
 BITMAP_BITS = 1 << 23
 CLASS_GROWTH = 1.5
 BAND_GROWTH = 2.0       # large neighbourhoods are compared in bands of set sizes
@@ -84,6 +90,44 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """One bit for each n-gram or more, a power of two and at least 64, of which
+    every n-gram flips one.  Its halves combined by XOR are the sketch of half the size."""
+    bits = 1 << max(6, (len(grams) - 1).bit_length())
+    flips = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(bool), bitorder="little").tobytes()
+
+
+def possible_links(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """As ``links``, but of all sets that may be linked by their sketches."""
+    widths = np.array([len(sketch) for sketch in sketches])
+    levels, first = {}, np.arange(len(sizes))
+    for width in np.unique(widths)[::-1].tolist():
+        # Sets stand in order of size: those with sketches of this width or wider are the last ones.
+        own = np.frombuffer(b"".join(x for x in sketches if len(x) == width), np.uint64).reshape(-1, width // 8)
+        wider = levels.get(width * 2)
+        if wider is None and levels:
+            above = min(levels)
+            wider = levels[above]
+            while wider.shape[1] * 8 > width * 2:
+                wider = wider[:, :wider.shape[1] // 2] ^ wider[:, wider.shape[1] // 2:]
+        levels[width] = own if wider is None else np.vstack([own, wider[:, :width // 8] ^ wider[:, width // 8:]])
+    for i, size in enumerate(sizes.tolist()):
+        least = int(np.searchsorted(sizes, -(-size * percent // 100)))
+        if least == i:
+            continue
+        level = levels[int(widths[least])]
+        start = len(sizes) - len(level)
+        apart = np.bitwise_count(level[least - start:i - start] ^ level[i - start]).sum(1, dtype=np.int64)
+        linked = np.flatnonzero(apart * (100 + percent) <= (sizes[least:i] + size) * (100 - percent)) + least
+        groups = np.unique(first[linked])
+        if len(groups):
+            first[i] = groups[0]
+            if len(groups) > 1:
+                first[:i][np.isin(first[:i], groups[1:])] = groups[0]
+    return first
+
+
 def links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each of some distinct sets, the first set of those it is linked with,
     directly or through others.  The sets stand in order of size."""
@@ -139,20 +183,22 @@ def linked_documents(documents: DataFrame, key: str = "doc_id", text: str = "tex
                 number = number_of(grams) if len(grams) else None
                 fresh = number is not None and number not in seen
                 seen.add(number)
-                found.append((None if pd.isna(own) else int(own), len(grams), number, part_keys(grams, percent) if fresh else []))
+                found.append((None if pd.isna(own) else int(own), len(grams), number, part_keys(grams, percent) if fresh else [],
+                              parity_sketch(grams) if fresh else None))
             yield pd.DataFrame({"key": pd.array([f[0] for f in found], "Int64"), "size": [f[1] for f in found],
-                                "number": pd.array([f[2] for f in found], "Int64"), "parts": [f[3] for f in found]})
+                                "number": pd.array([f[2] for f in found], "Int64"), "parts": [f[3] for f in found],
+                                "sketch": [f[4] for f in found]})
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    table = kept(rows.mapInPandas(described, "key long, size long, number long, parts array<long>"))
+    table = kept(rows.mapInPandas(described, "key long, size long, number long, parts array<long>, sketch binary"))
 
     parts = table.select(F.explode("parts").alias("part"), "number")
     near = (parts.withColumn("low", F.min("number").over(Window.partitionBy("part")))
             .where("number != low").select(F.col("number").alias("a"), F.col("low").alias("b")))
-    areas = components(near)
-    areas = areas.unionByName(areas.select(F.col("component").alias("node"), "component").distinct())
-    sizes = table.where("number is not null").groupBy(F.col("number").alias("node")).agg(F.min("size").alias("size"))
-    areas = kept(areas.join(sizes, "node"))
+    sets = (table.where("sketch is not null").groupBy(F.col("number").alias("node"))
+            .agg(F.min("size").alias("size"), F.min("sketch").alias("sketch")))
+    areas = kept(neighbourhoods(near).join(sets, "node"))
+    areas = kept(neighbourhoods(sketched_links(areas, percent)).join(areas.select("node", "size"), "node"))
     labels = components(true_links(rows, areas, width, percent))
 
     joined = table.select("key", "size", "number").join(labels.withColumnRenamed("node", "number"), "number", "left")
@@ -195,30 +241,56 @@ def sets_of(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return rows.select("text").mapInPandas(wanted, "node long, grams binary").dropDuplicates(["node"])
 
 
-def true_links(rows: DataFrame, areas: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges (a, b) between sets that are linked, enough to connect them all.
+def neighbourhoods(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges``."""
+    found = components(edges)
+    return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
+
+
+MEETING = ["component", "band", "x", "y"]
+
+
+def meetings(areas: DataFrame, tile: int, percent: int) -> DataFrame:
+    """Every node of ``areas`` (node, component, size) with the tasks in which it
+    meets the sets that it may be linked with.
 
-    A common passage may connect very different texts.  So large neighbourhoods are
-    first cut into bands of set sizes; a band also takes those sets below it that
-    are large enough to link into it.  A band that is still large is cut into tiles,
-    and each pair of tiles meets in a task of its own."""
+    Large neighbourhoods are cut into bands of set sizes; a band also takes those
+    sets below it that are large enough to link into it.  A band that is still large
+    is cut into tiles, and each pair of tiles meets in a task of its own."""
     band = lambda size: F.floor(F.log(size) / F.log(F.lit(BAND_GROWTH)) + 1e-9).cast("int")
     own, highest = band(F.col("size")), band(F.col("size") * 100 / percent)
-    large = areas.groupBy("component").agg((F.count("*") > TILE).alias("large"))
-    banded = areas.join(large, "component").withColumn("band", F.explode(
+    large = areas.groupBy("component").agg((F.count("*") > tile).alias("large"))
+    banded = areas.select("node", "component", "size").join(large, "component").withColumn("band", F.explode(
         F.when(F.col("large"), F.sequence(own, highest)).otherwise(F.array(F.lit(0)))))
-    sizes = banded.groupBy("component", "band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    sizes = banded.groupBy("component", "band").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
     placed = banded.join(sizes, ["component", "band"]).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
-    pairs = placed.select("node", "component", "band", F.explode(F.transform(
+    return placed.select("node", "component", "band", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("tiles") - 1),
-        lambda other: F.struct(F.least("tile", other).alias("x"), F.greatest("tile", other).alias("y")))).alias("pair"))
+        lambda other: F.struct(F.least("tile", other).alias("x"), F.greatest("tile", other).alias("y")))).alias("pair")
+    ).select("node", "component", "band", "pair.*")
 
+
+def edges_to(nodes: np.ndarray, first: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"a": nodes, "b": nodes[first]})[first != np.arange(len(nodes))]
+
+
+def sketched_links(areas: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) that connect all sets which their sketches do not part."""
+    def compared(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["size", "node"])
+        return edges_to(group.node.to_numpy(), possible_links(group["size"].to_numpy(), list(group.sketch), percent))
+
+    return (areas.select("node", "size", "sketch").join(meetings(areas, SKETCH_TILE, percent), "node")
+            .groupBy(*MEETING).applyInPandas(compared, "a long, b long"))
+
+
+def true_links(rows: DataFrame, areas: DataFrame, width: int, percent: int) -> DataFrame:
+    """Edges (a, b) between sets that are linked, enough to connect them all."""
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(grams, np.uint64) for grams in group.grams]
         order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), sets[i][:4].tolist()))
         nodes = group.node.to_numpy()[order]
-        first = links([sets[i] for i in order], percent)
-        return pd.DataFrame({"a": nodes, "b": nodes[first]})[first != np.arange(len(nodes))]
+        return edges_to(nodes, links([sets[i] for i in order], percent))
 
-    return (sets_of(rows, areas, width).join(pairs, "node").select("node", "grams", "component", "band", "pair.x", "pair.y")
-            .groupBy("component", "band", "x", "y").applyInPandas(compared, "a long, b long"))
+    return (sets_of(rows, areas, width).join(meetings(areas, TILE, percent), "node")
+            .groupBy(*MEETING).applyInPandas(compared, "a long, b long"))

@@ -52,6 +52,7 @@ def test_repeated_passages_leave_their_first_place(documents):
 @pytest.mark.parametrize("width,percent,tile", [(3, 90, 2_000), (5, 80, 2_000), (5, 80, 3)])
 def test_linked_documents_equal_all_pairs(documents, monkeypatch, width, percent, tile):
     monkeypatch.setattr(similar_sets, "TILE", tile)
+    monkeypatch.setattr(similar_sets, "SKETCH_TILE", tile)
     sets, component = {}, {}
     for key, text, *_ in made_up_documents():
         words = (text or "").lower().split()
@@ -75,6 +76,22 @@ def test_short_linked_sets_share_a_key(percent, small, large):
         assert np.isin(*keys).any()
 
 
+def test_sketches_part_no_linked_sets():
+    rng = np.random.default_rng(12)
+    sets = []
+    for size in rng.integers(1, 700, 60):
+        base = rng.integers(0, 2 ** 64, size, dtype=np.uint64)
+        sets += [base, np.append(base[size // 9:], rng.integers(0, 2 ** 64, size // 10, dtype=np.uint64))]
+    sets = sorted((np.unique(x) for x in sets if len(x)), key=len)
+    first = similar_sets.possible_links(np.array([len(x) for x in sets]), [similar_sets.parity_sketch(x) for x in sets], 80)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            common = len(np.intersect1d(a, b))
+            if 100 * common >= 80 * (len(a) + len(b) - common):
+                assert first[i] == first[j]
+    assert len(np.unique(first)) > 30
+
+
 def test_too_low_similarity_is_refused(documents):
     with pytest.raises(ValueError):
         similar_sets.linked_documents(documents, percent=50)
