@@ -1,6 +1,6 @@
 """Name → job function, for the tests."""
 
-from billforge.plans import billing, documents, files, ledger, reports, streams
+from billforge.plans import assurance, billing, documents, files, ledger, reports, streams
 
 JOBS = {
     "classify_charges": ledger.classify_charges,
@@ -52,5 +52,8 @@ JOBS = {
     "parse_document_names": documents.parse_document_names,
     "select_attachments": documents.select_attachments,
     "pivot_local_data": billing.pivot_local_data,
+    "invoice_delivery_status": assurance.invoice_delivery_status,
+    "vat_return": assurance.vat_return,
+    "circuit_rental_gaps": assurance.circuit_rental_gaps,
     "ingest_drop_folder": streams.ingest_drop_folder,
 }
