@@ -103,6 +103,12 @@ def read_transfer_manifest(spark: SparkSession, base: str) -> DataFrame:
     return reports
 
 
+def rejected_transfer_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of transfer manifests that were not taken, with the reason."""
+    _, rejected = transfer.read_transfer_manifest(Tables(spark, base).landed_lines)
+    return rejected
+
+
 def build_transfer_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Transfer manifest lines for completed non-trial report requests."""
     return transfer.build_transfer_manifest(Tables(spark, base).report_requests)
@@ -114,6 +120,12 @@ def select_call_rows(spark: SparkSession, base: str, expected: str = calls.DEFAU
     return rows.drop("amount_text")
 
 
+def rejected_call_workbooks(spark: SparkSession, base: str, expected: str = calls.DEFAULT_SHEET) -> DataFrame:
+    """Call workbooks that were not taken, with the reason."""
+    _, rejected = calls.select_call_rows(Tables(spark, base).call_sheets, expected)
+    return rejected
+
+
 def to_call_records(spark: SparkSession, base: str, currency: str = calls.DEFAULT_CURRENCY) -> DataFrame:
     """Each kept call row as a 12-field CDR line."""
     rows, _ = calls.select_call_rows(Tables(spark, base).call_sheets)
