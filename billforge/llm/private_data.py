@@ -13,6 +13,8 @@ A span is a struct (start, rank, kind, end) in characters, end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,21 +49,45 @@ def passes_luhn(number: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(number)), F.lit(0), lambda total, i: total + value(i)) % 10 == 0
 
 
+def running(items: Column, first: Column, output: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through an array with a state: ``step`` takes state and item and gives the new
+    state and an array of outputs (of type ``output``).  The result has the last ``state``
+    and ``all`` outputs in order.
+
+    Adding to an array copies it, so outputs are gathered in blocks of about the square
+    root of their number, which keeps texts with very many matches fast."""
+    def add(so_far: Column, item: Column) -> Column:
+        state, out = step(so_far["state"], item)
+        return F.struct(state.alias("state"), F.concat(so_far["all"], out).alias("all"))
+
+    def add_block(so_far: Column, block: Column) -> Column:
+        start = F.struct(so_far["state"].alias("state"), F.array().cast(f"array<{output}>").alias("all"))
+        return F.aggregate(block, start, add, lambda x: F.struct(
+            x["state"].alias("state"), F.concat(so_far["all"], F.array(x["all"])).alias("all")))
+
+    def whole(items: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int")
+        last = F.greatest(F.ceil(F.size(items) / width), F.lit(1)).cast("int") - 1
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * width + 1, width))
+        start = F.struct(first.alias("state"), F.array().cast(f"array<array<{output}>>").alias("all"))
+        return F.aggregate(blocks, start, add_block, lambda x: F.struct(x["state"].alias("state"), F.flatten(x["all"]).alias("all")))
+
+    return F.transform(F.array(items), whole)[0]
+
+
 def matches(text: Column, pattern: str) -> Column:
     """(start, end, match, before) of all matches: the pattern also splits the
     text, and the lengths of parts and matches add up to the positions."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.split(text, pattern, -1)
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,match:string,before:string>>").alias("all"))
 
-    def add(so_far: Column, one: Column) -> Column:
-        start = so_far["end"] + F.length(one["part"])
+    def add(so_far: Column, one: Column) -> tuple[Column, Column]:
+        start = so_far + F.length(one["part"])
         end = start + F.length(one["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), one["match"].alias("match"), F.right(one["part"], F.lit(24)).alias("before"))
-        return F.struct(end.alias("end"), F.concat(so_far["all"], F.array(span)).alias("all"))
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), one["match"].alias("match"), F.right(one["part"], F.lit(24)).alias("before")))
 
     both = F.zip_with(found, F.slice(parts, F.lit(1), F.size(found)), lambda m, p: F.struct(m.alias("match"), p.alias("part")))
-    return F.aggregate(both, nothing, add, lambda x: x["all"])
+    return running(both, F.lit(0), "struct<start:int,end:int,match:string,before:string>", add)["all"]
 
 
 def as_spans(found: Column, kind: str) -> Column:
@@ -147,16 +173,21 @@ def find(documents: DataFrame, text: str = "text") -> DataFrame:
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of spans that
     overlap, the first names the place, which reaches to the furthest end."""
-    nothing = F.array().cast("array<struct<start:int,end:int,kind:string>>")
+    place = "struct<start:int,end:int,kind:string>"
+    nothing = F.array().cast(f"array<{place}>")
+
+    def join_up(last: Column, s: Column) -> tuple[Column, Column]:
+        """Widen the last place by a span that begins in it, or end it there."""
+        inside = s["start"] < last["end"]
+        new = F.struct(F.when(inside, last["start"]).otherwise(s["start"]).alias("start"),
+                       F.when(inside, F.greatest(last["end"], s["end"])).otherwise(s["end"]).alias("end"),
+                       F.when(inside, last["kind"]).otherwise(s["kind"]).alias("kind"))
+        return new, F.when(inside | last["kind"].isNull(), nothing).otherwise(F.array(last))
 
-    def join_up(so_far: Column, s: Column) -> Column:
-        last = F.element_at(so_far, -1)
-        place = lambda start, end, kind: F.array(F.struct(start.alias("start"), end.alias("end"), kind.alias("kind")))
-        return F.when((F.size(so_far) > 0) & (s["start"] < F.get(so_far, F.size(so_far) - 1)["end"]),
-                      F.concat(F.slice(so_far, F.lit(1), F.size(so_far) - 1), place(last["start"], F.greatest(last["end"], s["end"]), last["kind"]))
-                      ).otherwise(F.concat(so_far, place(s["start"], s["end"], s["kind"])))
+    before_all = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(None).cast("string").alias("kind"))
+    joined = F.transform(F.array(running(spans, before_all, place, join_up)), lambda x: F.concat(x["all"], F.array(x["state"])))[0]
+    places = F.when(F.size(spans) > 0, joined).otherwise(nothing)
 
-    places = F.when(F.size(spans) > 0, F.aggregate(spans, nothing, join_up)).otherwise(nothing)
     def rebuilt(places: Column) -> Column:
         begins = lambda i: F.coalesce(F.get(places, i - 1)["end"], F.lit(0))
         parts = F.transform(places, lambda p, i: F.concat(F.substring(text, begins(i) + 1, p["start"] - begins(i)), F.lit("["), F.upper(p["kind"]), F.lit("]")))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -157,6 +158,32 @@ def test_private_data_is_found_and_masked(spark):
     assert [row.masked for row in rows[2:5]] == texts[2:5]
 
 
+def ruled_by_hand(text):
+    """Spans of the four kinds with a rule, one regular expression and its rule at a time."""
+    def luhn(number):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    digits = lambda match: re.sub("[^0-9]", "", match)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)}
+    return sorted((m.start(), kind, m.end()) for kind, (form, fits) in rules.items() for m in re.finditer(form, text) if fits(m[0]))
+
+
+def test_ruled_spans_equal_plain_search(spark):
+    # Texts put together at random from made-up pieces of addresses and numbers.
+    chosen = random.Random(5)
+    pieces = ["a.b", "@", "x-y.org", ".", " ", "é", "1.2.3.4", "300", "+44 ", "20 7946 0958", "4111 1111 1111 1111", "-", "7", "(0)", "\n"]
+    texts = ["".join(chosen.choices(pieces, k=chosen.randrange(25))) for _ in range(1500)]
+    texts.append("".join(f"{i} 10.0.0.{i % 300} é user{i}@mail.example\n" for i in range(4000)))
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", private_data.ruled_spans(F.col("text")).alias("spans")).collect()
+    for row in rows:
+        assert sorted((s.start, s.kind, s.end) for s in row.spans) == ruled_by_hand(texts[row.id])
+
+
 def test_disguised_words_count_and_exceptions_do_not(spark):
     # "zurk" is an invented insult, harmless in "zurk bird".
     texts = [("nice zurk day", 1)] * 20 + [("a zurk bird sings", 0)] * 4 + [("nice day", 0), (None, 0), ("", 0)] * 20
