@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from billforge.plans import streams
 from billforge.streaming.drop_folder import ingest_drop_folder
 
 
@@ -37,3 +38,11 @@ def test_two_batches_equal_one(spark, sf001):
     whole_state = tempfile.mkdtemp(prefix="intake-state-")
     whole = _rows(ingest_drop_folder(spark, sf001, bills, whole_state, pattern="landed_lines.parquet"))
     assert split == whole
+
+
+def test_a_table_of_several_files_equals_one_file(spark, sf001):
+    base = tempfile.mkdtemp(prefix="intake-tables-")
+    for name in ("bills", "landed_lines"):
+        table = f"{name}.parquet"
+        spark.read.parquet(os.path.join(sf001, table)).repartition(3).write.parquet(os.path.join(base, table))
+    assert _rows(streams.ingest_drop_folder(spark, base)) == _rows(streams.ingest_drop_folder(spark, sf001))
