@@ -1,22 +1,11 @@
-"""Connected components of large graphs, and tables kept between steps."""
+"""Connected components of large graphs."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billforge.session import scratch_path
-
-
-def kept(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder and read again, so that
-    a lost executor costs no earlier step."""
-    spark = df.sparkSession
-    path = scratch_path(spark, f"kept-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from billforge.session import kept
 
 
 def star(edges: DataFrame, large: bool) -> DataFrame:

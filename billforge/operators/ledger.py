@@ -1,8 +1,9 @@
 """The consolidated ledger: invoices with buckets, discounts and balances,
 credit-note adjustments, late bills and exceptions, for every run at once.
 
-One lazy plan covers all runs: run selection, the per-invoice rollup (the
-large shuffle), discounts and balances are joined on run and invoice keys.
+One pass covers all runs: run selection, the per-invoice rollup (the large
+shuffle) and discounts are each worked out once and written, and then joined on
+run and invoice keys.
 Reloading a run replaces its slice, so a rerun leaves one copy.
 """
 
@@ -15,8 +16,8 @@ from billforge.functions.money import money
 from billforge.functions.text import code
 from billforge.operators import credits, discounts, runs as runs_op
 from billforge.operators.invoices import (
-    BUCKETS, CIRCUIT, INVOICE_KEY, ROLLUP_TOTALS, charges_total, distinct_bills, invoice_headers,
-    invoice_rollup, product_of)
+    BUCKETS, CIRCUIT, INVOICE_KEY, ROLLUP_TOTALS, charges_total, distinct_bills, invoice_rollup, product_of)
+from billforge.session import kept
 
 # Default status of each exception type; any other type is Unknown.
 EXCEPTION_STATUS = {"E1": "OPEN", "E2": "OPEN", "E8": "OPEN"}
@@ -50,21 +51,17 @@ def ledger_invoices(runs: DataFrame, bills: DataFrame, charges: DataFrame, rules
     """Ledger invoice rows for every active run: the run's new invoices and
     its late circuit bills, with all buckets, the discounts applied to them,
     and balances.  Status ``OPEN``, load method ``A``."""
-    sel = runs_op.new_invoices(runs, bills).join(
-        distinct_bills(bills).select("bill_id", "source_group_id", F.trim("account_no").alias("account_no")), "bill_id")
+    sel = kept(runs_op.new_invoices(runs, bills).join(
+        distinct_bills(bills).select("bill_id", "source_group_id", F.trim("account_no").alias("account_no")), "bill_id"))
     # Discounts count what this run takes, not what an earlier run took.
-    fresh = sel.drop("bill_id").dropDuplicates(["run_id", *INVOICE_KEY])
+    fresh = kept(sel.drop("bill_id").dropDuplicates(["run_id", *INVOICE_KEY]))
     late = late_invoices(runs, bills).select("run_id", "bill_id", "invoice_no", "source_group_id")
     taken = (sel.drop("account_no").withColumn("late", F.lit(False))
              .unionByName(late.withColumn("late", F.lit(True)))
              .select("run_id", *INVOICE_KEY, "late").dropDuplicates(["run_id", *INVOICE_KEY]))
-    heads = invoice_headers(bills)
-    roll = invoice_rollup(bills, charges, headers=heads, keep_header=True)
-    rr = discounts.run_rules(runs, rules)
-    totals = discounts._account_totals(runs, bills, charges, fresh)
-    acc = discounts.account_discounts(runs, bills, charges, rules, rates, as_of, totals, rr, fresh)
-    lead = discounts.lead_account_discounts(runs, bills, charges, rules, rates, as_of, totals, rr, fresh)
-    slots = discounts.discount_slots(acc, lead)
+    roll = kept(invoice_rollup(bills, charges, keep_header=True))
+    acc, lead = discounts.run_discounts(runs, bills, charges, rules, rates, as_of, fresh, roll)
+    slots = kept(discounts.discount_slots(acc, lead))
     bal = discounts.account_balances(runs, bills, charges, slots, lead, fresh).select(
         "run_id", *INVOICE_KEY, "group_discount", "net_balance", "vat_balance", "gross_balance")
     run_keys = runs.select("run_id", "group_id", code("product").alias("product_code"), "period",
