@@ -12,7 +12,7 @@ from billforge.operators import discounts, invoice_file, ledger, ledger_store as
 from billforge.operators import invoices as inv
 from billforge.plans.billing import AS_OF
 from billforge.plans.files import FILE_VAT_RATE
-from billforge.session import scratch_path
+from billforge.session import kept, scratch_path
 from billforge.sources.stored import StoredTables
 from billforge.sources.tables import Tables
 
@@ -65,7 +65,7 @@ def replace_ledger_slice(spark: SparkSession, base: str, as_of: str = AS_OF) ->
     loading twice holds one copy of each invoice."""
     t = Tables(spark, base)
     first = _ledger(t, as_of)
-    return ledger.replace_slice(first, _ledger(t, as_of), ["run_id"])
+    return ledger.replace_slice(first, kept(_ledger(t, as_of)), ["run_id"])
 
 
 def load_ledger(t: Tables, store: StoredTables) -> None:
@@ -111,11 +111,8 @@ def voice_discount_summary(spark: SparkSession, base: str, as_of: str = AS_OF) -
     """Three discount slots per voice account with values, rates and totals."""
     t = Tables(spark, base)
     rr = discounts.run_rules(t.billing_runs, t.discount_rules)
-    totals = discounts._account_totals(t.billing_runs, t.bills, t.source_charges)
-    acc = discounts.account_discounts(t.billing_runs, t.bills, t.source_charges, t.discount_rules,
-                                      t.vat_rates, as_of, totals=totals, rr=rr)
-    lead = discounts.lead_account_discounts(t.billing_runs, t.bills, t.source_charges, t.discount_rules,
-                                            t.vat_rates, as_of, totals=totals, rr=rr)
+    taken = kept(discounts.run_invoices(t.billing_runs, t.bills))
+    acc, lead = discounts.run_discounts(t.billing_runs, t.bills, t.source_charges, t.discount_rules, t.vat_rates, as_of, taken)
     slots = discounts.discount_slots(acc, lead)
     acc_rates = acc.join(rr.select("run_id", "rule_id", "rate_pct"), ["run_id", "rule_id"])
     return reports.discount_summary(acc_rates, slots, t.billing_runs)

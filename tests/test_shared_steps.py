@@ -7,6 +7,7 @@ from __spark_entry__ import queries
 
 JOBS = [
     "ledger_extract",
+    "replace_ledger_slice",
 ]
 
 
