@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billforge.operators import credits, discounts, local_data, numbers, rentals, runs, summaries
 from billforge.operators.invoices import classified_charge_rows
+from billforge.session import kept
 from billforge.sources.tables import Tables
 
 AS_OF = "2025-01-31 00:00:00"
@@ -67,28 +68,24 @@ def lead_account_discounts(spark: SparkSession, base: str, as_of: str = AS_OF) -
 
 
 def _discount_parts(t: Tables, as_of: str):
-    rr = discounts.run_rules(t.billing_runs, t.discount_rules)
-    totals = discounts._account_totals(t.billing_runs, t.bills, t.source_charges)
-    acc = discounts.account_discounts(t.billing_runs, t.bills, t.source_charges, t.discount_rules,
-                                      t.vat_rates, as_of, totals=totals, rr=rr)
-    lead = discounts.lead_account_discounts(t.billing_runs, t.bills, t.source_charges, t.discount_rules,
-                                            t.vat_rates, as_of, totals=totals, rr=rr)
-    return acc, lead
+    """The invoices of all runs with their account and lead-account discounts."""
+    taken = kept(discounts.run_invoices(t.billing_runs, t.bills))
+    return taken, *discounts.run_discounts(t.billing_runs, t.bills, t.source_charges, t.discount_rules, t.vat_rates, as_of, taken)
 
 
 def discount_slots(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Each account's discounts folded into three coded slots."""
     t = Tables(spark, base)
-    acc, lead = _discount_parts(t, as_of)
+    _, acc, lead = _discount_parts(t, as_of)
     return discounts.discount_slots(acc, lead)
 
 
 def account_balances(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Invoice balances after applied discounts, with the group discount."""
     t = Tables(spark, base)
-    acc, lead = _discount_parts(t, as_of)
-    slots = discounts.discount_slots(acc, lead)
-    return discounts.account_balances(t.billing_runs, t.bills, t.source_charges, slots, lead)
+    taken, acc, lead = _discount_parts(t, as_of)
+    slots = kept(discounts.discount_slots(acc, lead))
+    return discounts.account_balances(t.billing_runs, t.bills, t.source_charges, slots, lead, taken)
 
 
 def rental_vat(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:

@@ -8,6 +8,7 @@ from __spark_entry__ import queries
 JOBS = [
     "ledger_extract",
     "replace_ledger_slice",
+    "account_balances",
 ]
 
 
