@@ -82,3 +82,11 @@ def test_report_feed_counts_match_each_line_report(spark, odd):
     assert shapes.get("attribute", 0) == want_attrs
     assert shapes["supplementary_line"] == per_invoice.count() * len(reports.LINE_REPORTS)
     lines.unpersist()
+
+
+def test_more_records_get_more_tasks(spark):
+    # Made-up records of one invoice; only the number expected is large.
+    df = spark.createDataFrame([("I1", "header", [0]), ("I1", "trailer", [0])], "inv string, block string, order array<int>").withColumn(
+        "fields", F.create_map().cast("map<string,string>"))
+    numbered = feed.sequence_feed_records(df, ["inv"], expected=50 * feed.RECORDS_PER_TASK)
+    assert numbered.rdd.getNumPartitions() == 50

@@ -1,17 +1,22 @@
 """Jobs that use the sums of all charges several times write them once: the
 result's own plan reads no charges again."""
 
+import os
+
 import pytest
 
 from __spark_entry__ import queries
+from tests.conftest import data_root
 
 JOBS = [
     "ledger_extract",
     "replace_ledger_slice",
     "account_balances",
+    "ebill_feed",
 ]
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_charges_are_not_read_again(spark, sf001, name):
-    assert not [file for file in queries()[name](spark, sf001).inputFiles() if "source_charges" in file]
+def test_charges_are_not_read_again(spark, name):
+    result = queries()[name](spark, os.path.join(data_root(), "sf0.001"))
+    assert not [file for file in result.inputFiles() if "source_charges" in file]
