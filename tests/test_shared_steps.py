@@ -13,6 +13,7 @@ JOBS = [
     "replace_ledger_slice",
     "account_balances",
     "ebill_feed",
+    "data_invoice_feed",
 ]
 
 
