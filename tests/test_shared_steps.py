@@ -14,6 +14,7 @@ JOBS = [
     "account_balances",
     "ebill_feed",
     "data_invoice_feed",
+    "feed_record",
 ]
 
 
