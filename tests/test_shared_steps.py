@@ -15,6 +15,7 @@ JOBS = [
     "ebill_feed",
     "data_invoice_feed",
     "feed_record",
+    "voice_consolidated",
 ]
 
 
