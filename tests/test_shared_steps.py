@@ -16,6 +16,7 @@ JOBS = [
     "data_invoice_feed",
     "feed_record",
     "voice_consolidated",
+    "circuit_consolidated",
 ]
 
 
