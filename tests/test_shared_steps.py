@@ -17,6 +17,7 @@ JOBS = [
     "feed_record",
     "voice_consolidated",
     "circuit_consolidated",
+    "invoice_download",
 ]
 
 
