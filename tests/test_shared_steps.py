@@ -18,6 +18,7 @@ JOBS = [
     "voice_consolidated",
     "circuit_consolidated",
     "invoice_download",
+    "sequence_feed_records",
 ]
 
 
