@@ -1,8 +1,7 @@
 """Records of the data-services and the dial-up invoice feed.
 
 Every function returns unnumbered records: the invoice's key, ``shape``, ``block``,
-``order`` (texts that put the records of a block in order) and ``fields``.  A record and
-its attributes are made in one go from one row.
+``order`` (texts that put the records of a block in order), ``fields`` and ``attributes``.
 """
 
 from __future__ import annotations
@@ -23,25 +22,21 @@ LINES = 10
 
 
 def record(shape: str, block: str, order: list[Column | str], attributes: dict[str, tuple[str, Column]] | None = None, **columns: Column) -> Column:
-    """A record and, after it, one ``Source`` record for each attribute (name: kind and
-    value).  The row must hold the invoice's key and account_no."""
+    """A record with its attributes (name: kind and value).  The row must hold the
+    invoice's key and account_no."""
     names = dict(Customer_Reference=F.col("source_group_id"), Account_Name=F.col("account_no"), Invoice_No=F.col("invoice_no"))
     own = {} if shape in ("header", "trailer") else names
-
-    def one(shape: str, place: int, fields: Column) -> Column:
-        parts = [F.lit(x) if isinstance(x, str) else x.cast("string") for x in [*order, f"{place:02}"]]
-        return F.struct(F.lit(shape).alias("shape"), F.lit(block).alias("block"), F.array(*parts).alias("order"), fields.alias("fields"))
-
-    def attribute(name: str, kind: str, value: Column) -> Column:
-        item = F.struct(F.lit(name).alias("name"), F.lit(kind).alias("kind"), value.cast("string").alias("value"))
-        return F.map_concat(feed.attribute_fields(item), feed.fields(**names))
-
-    return F.array(one(shape, 0, feed.fields(**own, **columns) if own or columns else F.create_map().cast("map<string,string>")),
-                   *[one("attribute", i, attribute(name, *of)) for i, (name, of) in enumerate((attributes or {}).items(), 1)])
+    return F.struct(
+        F.lit(shape).alias("shape"), F.lit(block).alias("block"),
+        F.array(*[F.lit(x) if isinstance(x, str) else x.cast("string") for x in order]).alias("order"),
+        feed.fields(**own, **columns).alias("fields"),
+        feed.attribute_items([(name, *of) for name, of in (attributes or {}).items()]).alias("attributes"))
 
 
 def records(rows: DataFrame, *parts: Column) -> DataFrame:
-    return rows.select(*INVOICE_KEY, F.inline(F.concat(*parts)))
+    """The records made from each row; null ones are left out."""
+    made = parts[0] if len(parts) == 1 else F.explode(F.array(*parts))
+    return rows.select(*INVOICE_KEY, made.alias("_record")).where("_record IS NOT NULL").select(*INVOICE_KEY, "_record.*")
 
 
 def place(number: str) -> Column:
@@ -67,8 +62,7 @@ def frame_records(invoices: DataFrame, created_at: str) -> DataFrame:
         """A record for a list of lines, if any of them is filled."""
         names = ([first] if first else []) + [f"{rest}_{i}" for i in range(1, LINES + 1)]
         cells = {name: F.get(filled(lines), F.lit(i)) for i, name in enumerate(names)}
-        made = record(shape, "account", [order], **columns, **cells)
-        return F.when(F.size(filled(lines)) > 0, made).otherwise(F.slice(made, F.lit(1), F.lit(0)))
+        return F.when(F.size(filled(lines)) > 0, record(shape, "account", [order], **columns, **cells))
 
     address = lambda order, kind: listed("address", order, of(f"{kind}_address"), "", "Address_Line", Address_Type=F.lit(kind.capitalize()),
                                          Address_Effective_From=day(of("effective_from")))

@@ -2,6 +2,7 @@
 numbered 1..n without gaps, and the invoice total is numbered after the
 account block but written last."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from billforge.operators import feed
@@ -90,3 +91,24 @@ def test_more_records_get_more_tasks(spark):
         "fields", F.create_map().cast("map<string,string>"))
     numbered = feed.sequence_feed_records(df, ["inv"], expected=50 * feed.RECORDS_PER_TASK)
     assert numbered.rdd.getNumPartitions() == 50
+
+
+def test_attributes_follow_their_record(spark):
+    # Made-up records of one invoice; the first section record has two attributes.
+    item = "array<struct<name:string,kind:string,value:string>>"
+    rows = [("I1", "header", "header", [0], None), ("I1", "invoice_line", "section", [1], [("a", "S", "x"), ("b", "N", "2")]),
+            ("I1", "invoice_line", "section", [2], []), ("I1", "invoice_total", "total", [0], None), ("I1", "trailer", "trailer", [0], None)]
+    df = spark.createDataFrame(rows, f"inv string, shape string, block string, order array<int>, attributes {item}")
+    made = feed.with_attributes(feed.sequence_feed_records(df.withColumn("fields", feed.fields(Invoice_No=F.col("inv"))), ["inv"]))
+    lines = feed.feed_record(made.withColumns({"billing_source": F.lit("VSRC"), "file_no": F.lit(1)})).orderBy("write_order").collect()
+    assert [(r["shape"], r.record_seq_no) for r in lines] == [
+        ("header", 1), ("invoice_line", 3), ("attribute", 4), ("attribute", 5), ("invoice_line", 6), ("invoice_total", 2), ("trailer", 7)]
+    cells = [dict(zip(feed.FEED_COLUMNS, r.line.split("|"), strict=True)) for r in lines]
+    assert (cells[2]["Invoice_No"], cells[2]["String_Value"], cells[3]["Number_Value"]) == ("I1", "x", "2")
+    assert cells[-1]["File_Record_Count"] == "5"
+
+
+@pytest.mark.parametrize("job", [feed_jobs.data_invoice_feed])
+def test_attributes_are_made_after_the_sort(spark, odd, job):
+    plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("posexplode") < plan.index("Window [")
