@@ -108,7 +108,7 @@ def test_attributes_follow_their_record(spark):
     assert cells[-1]["File_Record_Count"] == "5"
 
 
-@pytest.mark.parametrize("job", [feed_jobs.data_invoice_feed, feed_jobs.report_feed, feed_jobs.feed_record, feed_jobs.dial_invoice_feed])
+@pytest.mark.parametrize("job", [feed_jobs.data_invoice_feed, feed_jobs.report_feed, feed_jobs.feed_record, feed_jobs.dial_invoice_feed, feed_jobs.sequence_feed_records])
 def test_attributes_are_made_after_the_sort(spark, odd, job):
     plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("posexplode") < plan.index("Window [")
