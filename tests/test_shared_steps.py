@@ -26,3 +26,8 @@ JOBS = [
 def test_charges_are_not_read_again(spark, name):
     result = queries()[name](spark, os.path.join(data_root(), "sf0.001"))
     assert not [file for file in result.inputFiles() if "source_charges" in file]
+
+
+def test_rentals_read_their_charges_once(spark):
+    plan = queries()["circuit_rentals"](spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan()
+    assert sum("Relation" in line and "charge_kind" in line for line in plan.toString().splitlines()) == 1
