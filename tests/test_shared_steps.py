@@ -31,3 +31,8 @@ def test_charges_are_not_read_again(spark, name):
 def test_rentals_read_their_charges_once(spark):
     plan = queries()["circuit_rentals"](spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan()
     assert sum("Relation" in line and "charge_kind" in line for line in plan.toString().splitlines()) == 1
+
+
+def test_supplier_charges_are_looked_up_once(spark):
+    result = queries()["supplier_charge_intake"](spark, os.path.join(data_root(), "sf0.001"))
+    assert not [file for file in result.inputFiles() if "supplier_lookups" in file]
