@@ -36,3 +36,10 @@ def test_rentals_read_their_charges_once(spark):
 def test_supplier_charges_are_looked_up_once(spark):
     result = queries()["supplier_charge_intake"](spark, os.path.join(data_root(), "sf0.001"))
     assert not [file for file in result.inputFiles() if "supplier_lookups" in file]
+
+
+@pytest.mark.parametrize("name, key", [("classify_charges", "charge_id"), ("invoice_rollup", "charge_id"), ("invoice_rollup", "source_group_id")])
+def test_copies_are_sorted_once_and_after_the_shuffle(spark, name, key):
+    plan = queries()[name](spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate" not in plan and f"WindowGroupLimit [{key}" in plan
+    assert f"RepartitionByExpression [{key}" in plan or f"Exchange hashpartitioning({key}" in plan
