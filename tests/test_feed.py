@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billforge.operators import feed
 from billforge.plans import feed as feed_jobs
+from billforge.sources.tables import Tables
 
 
 def test_lines_have_81_fields_and_gap_free_numbers(spark, sf001):
@@ -112,3 +113,10 @@ def test_attributes_follow_their_record(spark):
 def test_attributes_are_made_after_the_sort(spark, odd, job):
     plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("posexplode") < plan.index("Window [")
+
+
+def test_invoices_of_the_report_feed_need_no_sums_of_charges(spark, odd):
+    tables = Tables(spark, odd)
+    whole = feed_jobs.feed_invoices(tables, "VSRC").select(*feed_jobs.KEY, "account_no").collect()
+    tables._scans["source_charges"] = tables.source_charges.withColumn("amount", F.raise_error(F.lit("charges were read")).cast("decimal(18,2)"))
+    assert whole and sorted(feed_jobs.feed_invoices(tables, "VSRC", ("account_no",)).select(*feed_jobs.KEY, "account_no").collect()) == sorted(whole)
