@@ -29,10 +29,11 @@ LOAD_FROM_FILE = "T"
 RUN_KEY = ["group_id", "product", "period"]
 
 
-def late_invoices(runs: DataFrame, bills: DataFrame) -> DataFrame:
+def late_invoices(runs: DataFrame, bills: DataFrame, selected: DataFrame | None = None) -> DataFrame:
     """Circuit bills dated before a quarterly run's period that no run has
-    taken, each booked to the first quarterly circuit run after its date."""
-    taken = runs_op.select_period_bills(runs, bills, ["bill_id"]).distinct()
+    taken, each booked to the first quarterly circuit run after its date.
+    ``selected`` are the runs' bills, if they are at hand."""
+    taken = (selected if selected is not None else runs_op.select_period_bills(runs, bills, ["bill_id"])).select("bill_id").distinct()
     circuit = (distinct_bills(bills).filter(code("doc_kind") == "INV")
                .filter(product_of("source_system") == CIRCUIT)
                .join(taken, "bill_id", "left_anti")
@@ -51,18 +52,19 @@ def ledger_invoices(runs: DataFrame, bills: DataFrame, charges: DataFrame, rules
     """Ledger invoice rows for every active run: the run's new invoices and
     its late circuit bills, with all buckets, the discounts applied to them,
     and balances.  Status ``OPEN``, load method ``A``."""
-    sel = kept(runs_op.new_invoices(runs, bills).join(
-        distinct_bills(bills).select("bill_id", "source_group_id", F.trim("account_no").alias("account_no")), "bill_id"))
+    selected = kept(runs_op.select_period_bills(runs, bills, [*runs_op.SELECTED_COLUMNS, "account_no"]))
+    sel = kept(runs_op.new_invoices(runs, bills, selected, ("run_id", "bill_id", *INVOICE_KEY, "account_no"))
+               .withColumn("account_no", F.trim("account_no")))
     # Discounts count what this run takes, not what an earlier run took.
     fresh = kept(sel.drop("bill_id").dropDuplicates(["run_id", *INVOICE_KEY]))
-    late = late_invoices(runs, bills).select("run_id", "bill_id", "invoice_no", "source_group_id")
+    late = late_invoices(runs, bills, selected).select("run_id", "bill_id", "invoice_no", "source_group_id")
     taken = (sel.drop("account_no").withColumn("late", F.lit(False))
              .unionByName(late.withColumn("late", F.lit(True)))
              .select("run_id", *INVOICE_KEY, "late").dropDuplicates(["run_id", *INVOICE_KEY]))
     roll = kept(invoice_rollup(bills, charges, keep_header=True))
     acc, lead = discounts.run_discounts(runs, bills, charges, rules, rates, as_of, fresh, roll)
     slots = kept(discounts.discount_slots(acc, lead))
-    bal = discounts.account_balances(runs, bills, charges, slots, lead, fresh).select(
+    bal = discounts.account_balances(runs, bills, charges, slots, lead, fresh, roll).select(
         "run_id", *INVOICE_KEY, "group_discount", "net_balance", "vat_balance", "gross_balance")
     run_keys = runs.select("run_id", "group_id", code("product").alias("product_code"), "period",
                            "period_start", "period_end")

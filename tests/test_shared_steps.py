@@ -6,6 +6,7 @@ import os
 import pytest
 
 from __spark_entry__ import queries
+from billforge.operators import runs
 from tests.conftest import data_root
 
 JOBS = [
@@ -43,3 +44,10 @@ def test_copies_are_sorted_once_and_after_the_shuffle(spark, name, key):
     plan = queries()[name](spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().sparkPlan().toString()
     assert "SortAggregate" not in plan and f"WindowGroupLimit [{key}" in plan
     assert f"RepartitionByExpression [{key}" in plan or f"Exchange hashpartitioning({key}" in plan
+
+
+def test_bills_of_the_runs_are_selected_once(spark, monkeypatch):
+    select, calls = runs.select_period_bills, []
+    monkeypatch.setattr(runs, "select_period_bills", lambda *given: calls.append(given) or select(*given))
+    queries()["invoice_download"](spark, os.path.join(data_root(), "sf0.001"))
+    assert len(calls) == 1
