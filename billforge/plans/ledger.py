@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billforge.functions.text import code
 from billforge.operators import discounts, invoice_file, ledger, ledger_store as stored, local_data, rentals, reports, runs, supplier
 from billforge.operators import invoices as inv
 from billforge.plans.billing import AS_OF
@@ -35,8 +36,11 @@ def reconcile_invoices(spark: SparkSession, base: str) -> DataFrame:
     return inv.reconcile_invoices(t.bills, t.source_charges)
 
 
-def _ledger(t: Tables, as_of: str) -> DataFrame:
-    return ledger.ledger_invoices(t.billing_runs, t.bills, t.source_charges, t.discount_rules, t.vat_rates, as_of)
+def _ledger(t: Tables, as_of: str, product: str | None = None) -> DataFrame:
+    """The ledger of all runs, or of those that bill one product: a run takes
+    only invoices of its own."""
+    runs = t.billing_runs if product is None else t.billing_runs.where(code("product") == product)
+    return ledger.ledger_invoices(runs, t.bills, t.source_charges, t.discount_rules, t.vat_rates, as_of)
 
 
 def ledger_extract(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
@@ -90,14 +94,14 @@ def voice_consolidated(spark: SparkSession, base: str, as_of: str = AS_OF) -> Da
     """Per voice ledger invoice: buckets, discounts and balances with local-data sort items."""
     t = Tables(spark, base)
     local = local_data.pivot_local_data(t.billing_runs, t.local_data_items)
-    return reports.consolidated(_ledger(t, as_of), "VOICE", local)
+    return reports.consolidated(_ledger(t, as_of, "VOICE"), "VOICE", local)
 
 
 def circuit_consolidated(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Per circuit ledger invoice: buckets, discounts and balances with local-data sort items."""
     t = Tables(spark, base)
     local = local_data.pivot_local_data(t.billing_runs, t.local_data_items)
-    return reports.consolidated(_ledger(t, as_of), "CIRCUIT", local)
+    return reports.consolidated(_ledger(t, as_of, "CIRCUIT"), "CIRCUIT", local)
 
 
 def invoice_download(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:

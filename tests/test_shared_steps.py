@@ -6,7 +6,7 @@ import os
 import pytest
 
 from __spark_entry__ import queries
-from billforge.operators import runs
+from billforge.operators import ledger, runs
 from tests.conftest import data_root
 
 JOBS = [
@@ -51,3 +51,11 @@ def test_bills_of_the_runs_are_selected_once(spark, monkeypatch):
     monkeypatch.setattr(runs, "select_period_bills", lambda *given: calls.append(given) or select(*given))
     queries()["invoice_download"](spark, os.path.join(data_root(), "sf0.001"))
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("name, product", [("voice_consolidated", "VOICE"), ("circuit_consolidated", "CIRCUIT")])
+def test_a_product_report_loads_the_runs_of_its_product(spark, monkeypatch, name, product):
+    load, loaded = ledger.ledger_invoices, []
+    monkeypatch.setattr(ledger, "ledger_invoices", lambda runs, *given: loaded.append(runs) or load(runs, *given))
+    queries()[name](spark, os.path.join(data_root(), "sf0.001"))
+    assert {row.product.strip().upper() for row in loaded[0].select("product").collect()} == {product}
