@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billforge.functions.money import money
 from billforge.functions.text import code
-from billforge.operators.invoices import HEADER_COLUMNS, distinct_bills, distinct_charges, invoice_headers, product_of
+from billforge.operators.invoices import HEADER_COLUMNS, distinct_bills, invoice_headers, product_of
 
 
 def group_period_billing(bills: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ def approx_distinct_numbers(numbers: DataFrame, bills: DataFrame, rsd: float = 0
 def charge_amount_quantiles(charges: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile amount per charge kind
     (Greenwald-Khanna summaries merged across partitions)."""
-    c = (distinct_charges(charges).filter(F.col("amount").isNotNull())
+    # The estimate depends on how the rows are spread, so they are aggregated with all their columns.
+    latest = F.max_by(F.struct(*[c for c in charges.columns if c != "charge_id"]), "extracted_at")
+    c = (charges.groupBy("charge_id").agg(latest.alias("_c")).select("_c.*").filter(F.col("amount").isNotNull())
          .withColumn("charge_kind", F.lower(F.trim("charge_kind"))))
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return (c.groupBy("charge_kind").agg(q.alias("_q"))
