@@ -34,9 +34,9 @@ def record(shape: str, block: str, order: list[Column | str], attributes: dict[s
 
 
 def records(rows: DataFrame, *parts: Column) -> DataFrame:
-    """The records made from each row; null ones are left out."""
+    """The records made from each row."""
     made = parts[0] if len(parts) == 1 else F.explode(F.array(*parts))
-    return rows.select(*INVOICE_KEY, made.alias("_record")).where("_record IS NOT NULL").select(*INVOICE_KEY, "_record.*")
+    return rows.select(*INVOICE_KEY, made.alias("_record")).select(*INVOICE_KEY, "_record.*")
 
 
 def place(number: str) -> Column:
@@ -44,39 +44,52 @@ def place(number: str) -> Column:
     return F.lpad(F.col(number).cast("string"), 20, "0")
 
 
+def day(value: Column) -> Column:
+    """A date as the feed writes it."""
+    return F.date_format(value.cast("timestamp"), feed.FEED_TIMESTAMP)
+
+
+def account_texts(accounts: DataFrame) -> DataFrame:
+    """Each account's currency, its record in ``text`` and those of its addresses and
+    banks in ``lists``, without the invoice that they will stand in."""
+    filled = {name: F.filter(name, lambda line: F.trim(line) != "").alias(name)
+              for name in ("billing_address", "alternate_address", "registered_address", "main_bank", "alternate_bank")}
+
+    def listed(shape: str, lines: str, first: str, rest: str, **columns: Column) -> Column:
+        """A record for a list of lines, if any of them is filled."""
+        names = ([first] if first else []) + [f"{rest}_{i}" for i in range(1, LINES + 1)]
+        return F.when(F.size(lines) > 0, feed.follower(shape, **columns, **{name: F.get(lines, F.lit(i)) for i, name in enumerate(names)}))
+
+    address = lambda kind: listed("address", f"{kind}_address", "", "Address_Line", Address_Type=F.lit(kind.capitalize()),
+                                  Address_Effective_From=day(F.col("effective_from")))
+    bank = lambda kind: listed("bank", f"{kind}_bank", "Bank_Name", "Bank_Address_Line", Bank_Effective_From=day(F.col("bank_from")))
+    account = feed.follower(
+        "account", Account_Effective_From=day(F.col("effective_from")), GL_Name=clean_text("gl_name"), GL_Code=F.col("gl_code"),
+        GL_Customer_Number=F.col("gl_customer_no"), Outgoing_Currency_Code=code("currency"), Credit_Immediate=F.lit("N"),
+        Billing_Contact=clean_text("billing_contact"), Billing_Customer_Name=clean_text("account_name"),
+        Customer_Contact=clean_text("customer_contact"), Tax_Reference=F.col("tax_reference"))
+    lists = F.array_compact(F.array(address("billing"), address("alternate"), address("registered"), bank("main"), bank("alternate")))
+    return accounts.withColumns(filled).select("account_no", F.struct(
+        code("currency").alias("currency"), account.alias("text"), lists.alias("lists")).alias("account"))
+
+
 def known_invoices(headers: DataFrame, accounts: DataFrame, product: str) -> DataFrame:
-    """Invoices of a product with their account's details in ``account``; an invoice
+    """Invoices of a product with their account's records in ``account``; an invoice
     whose account is unknown is left out whole."""
     known = first_by(accounts.withColumn("account_no", F.trim("account_no")), ["account_no"], [F.col("account_id")])
-    details = known.select("account_no", F.struct(*[c for c in known.columns if c != "account_no"]).alias("account"))
-    return headers.where(F.col("product") == product).withColumn("account_no", F.trim("account_no")).join(details, "account_no")
+    # The texts are far larger than the planner takes them for, so they are not broadcast.
+    texts = account_texts(known).hint("merge")
+    return headers.where(F.col("product") == product).withColumn("account_no", F.trim("account_no")).join(texts, "account_no")
 
 
 def frame_records(invoices: DataFrame, created_at: str) -> DataFrame:
     """Header, account with its addresses and banks, invoice total and trailer."""
-    of = lambda name: F.col(f"account.{name}")
-    day = lambda value: F.date_format(value.cast("timestamp"), feed.FEED_TIMESTAMP)
-    filled = lambda lines: F.filter(lines, lambda line: F.trim(line) != "")
-
-    def listed(shape: str, order: str, lines: Column, first: str, rest: str, **columns: Column) -> Column:
-        """A record for a list of lines, if any of them is filled."""
-        names = ([first] if first else []) + [f"{rest}_{i}" for i in range(1, LINES + 1)]
-        cells = {name: F.get(filled(lines), F.lit(i)) for i, name in enumerate(names)}
-        return F.when(F.size(filled(lines)) > 0, record(shape, "account", [order], **columns, **cells))
-
-    address = lambda order, kind: listed("address", order, of(f"{kind}_address"), "", "Address_Line", Address_Type=F.lit(kind.capitalize()),
-                                         Address_Effective_From=day(of("effective_from")))
-    bank = lambda order, kind: listed("bank", order, of(f"{kind}_bank"), "Bank_Name", "Bank_Address_Line", Bank_Effective_From=day(of("bank_from")))
-    account = record(
-        "account", "account", ["0"], Account_Effective_From=day(of("effective_from")), GL_Name=clean_text(of("gl_name")), GL_Code=of("gl_code"),
-        GL_Customer_Number=of("gl_customer_no"), Outgoing_Currency_Code=code(of("currency")), Credit_Immediate=F.lit("N"),
-        Billing_Contact=clean_text(of("billing_contact")), Billing_Customer_Name=clean_text(of("account_name")),
-        Customer_Contact=clean_text(of("customer_contact")), Tax_Reference=of("tax_reference"))
+    account = record("account", "account", ["0"])
+    account = account.withField("fields", feed.completed(account["fields"], F.col("account.text"))).withField("attributes", F.col("account.lists"))
     issued = day(F.col("bill_date"))
     total = record("invoice_total", "total", ["0"], Issue_Date=issued, Tax_Point_Date=issued, Invoice_Total=F.col("total"),
-                   Invoice_Type=F.lit("Invoice"), Billing_Currency=code(of("currency")))
+                   Invoice_Type=F.lit("Invoice"), Billing_Currency=F.col("account.currency"))
     return records(invoices, record("header", "header", ["0"], File_Creation_Date=F.lit(created_at + ".000")), account,
-                   address("1", "billing"), address("2", "alternate"), address("3", "registered"), bank("4", "main"), bank("5", "alternate"),
                    total, record("trailer", "trailer", ["0"]))
 
 
@@ -151,13 +164,15 @@ def data_discount_section(discounts: DataFrame) -> DataFrame:
 def dial_invoice_section(invoices: DataFrame, usage: DataFrame) -> DataFrame:
     """Charge and tax line of each invoice, then a supplementary line and a detail with
     attributes for each row of usage (by invoice_no)."""
-    line = lambda order, kind, amount, text: record("invoice_line", "section", [order, ""], Line_Type=F.lit(kind), Amount=amount, Description=F.lit(text))
-    summary = record("supplementary_line", "section", ["3", ""], Line_Type=F.lit("Charge"), Amount=F.lit("0.00"), Description=F.lit("Detail"))
+    line = lambda kind, amount, text: dict(Line_Type=F.lit(kind), Amount=amount, Description=F.lit(text))
+    # The lines stand together, so they are numbered as one.
+    lines = record("invoice_line", "section", ["1", ""], **line("Charge", F.col("net"), "Charges")).withField("attributes", F.array(
+        feed.follower("invoice_line", **line("Tax", money(F.coalesce("vat", F.lit(0))), "VAT")),
+        feed.follower("supplementary_line", **line("Charge", F.lit("0.00"), "Detail"))))
     detail = record("supplementary_detail", "section", ["3", place("number_id")], {
         "Username": ("S", F.trim("number")), "Zone": ("S", F.when(code("vpn_flag") == "Y", "VPN").otherwise("Public")),
         "Cost_Centre": ("S", clean_text("cost_centre")), "Net_Amount_Outgoing": ("N", F.col("charge")),
         "Duration": ("N", F.col("minutes") * 60 + F.col("seconds")), "Calls": ("N", F.col("calls"))},
         Line_Type=F.lit("Charge"), Amount=F.lit("0.00"), Description=F.lit("Detail"))
     rows = usage.join(invoices.select(*INVOICE_KEY, "account_no"), "invoice_no")
-    return records(invoices, line("1", "Charge", F.col("net"), "Charges"), line("2", "Tax", money(F.coalesce("vat", F.lit(0))), "VAT"),
-                   summary).unionByName(records(rows, detail))
+    return records(invoices, lines).unionByName(records(rows, detail))
