@@ -16,7 +16,8 @@ from billforge.functions.money import money
 from billforge.functions.text import code
 from billforge.operators import credits, discounts, runs as runs_op
 from billforge.operators.invoices import (
-    BUCKETS, CIRCUIT, INVOICE_KEY, ROLLUP_TOTALS, charges_total, distinct_bills, invoice_rollup, product_of)
+    BUCKETS, CIRCUIT, INVOICE_KEY, ROLLUP_TOTALS, charges_total, distinct_bills, invoice_headers, invoice_rollup,
+    product_of)
 from billforge.session import kept
 
 # Default status of each exception type; any other type is Unknown.
@@ -34,8 +35,7 @@ def late_invoices(runs: DataFrame, bills: DataFrame, selected: DataFrame | None
     taken, each booked to the first quarterly circuit run after its date.
     ``selected`` are the runs' bills, if they are at hand."""
     taken = (selected if selected is not None else runs_op.select_period_bills(runs, bills, ["bill_id"])).select("bill_id").distinct()
-    circuit = (distinct_bills(bills).filter(code("doc_kind") == "INV")
-               .filter(product_of("source_system") == CIRCUIT)
+    circuit = (distinct_bills(bills.filter((code("doc_kind") == "INV") & (product_of("source_system") == CIRCUIT)))
                .join(taken, "bill_id", "left_anti")
                .select("bill_id", "invoice_no", "account_no", "bill_date",
                        code("source_group_id").alias("_group"), "source_group_id"))
@@ -61,7 +61,12 @@ def ledger_invoices(runs: DataFrame, bills: DataFrame, charges: DataFrame, rules
     taken = (sel.drop("account_no").withColumn("late", F.lit(False))
              .unionByName(late.withColumn("late", F.lit(True)))
              .select("run_id", *INVOICE_KEY, "late").dropDuplicates(["run_id", *INVOICE_KEY]))
-    roll = kept(invoice_rollup(bills, charges, keep_header=True))
+    taken = kept(taken)
+    # Only invoices that a run takes are summed.
+    heads = kept(invoice_headers(bills).select(*INVOICE_KEY, "product", "account_no", "check_digit", "bill_date", "net", "vat", "total")
+                 .join(taken, INVOICE_KEY, "left_semi"))
+    circuits_only = heads.where(F.col("product").isNull() | (F.col("product") != CIRCUIT)).isEmpty()
+    roll = kept(invoice_rollup(bills, charges, heads, keep_header=True, circuits_only=circuits_only))
     acc, lead = discounts.run_discounts(runs, bills, charges, rules, rates, as_of, fresh, roll)
     slots = kept(discounts.discount_slots(acc, lead))
     bal = discounts.account_balances(runs, bills, charges, slots, lead, fresh, roll).select(

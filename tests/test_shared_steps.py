@@ -2,11 +2,13 @@
 result's own plan reads no charges again."""
 
 import os
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from __spark_entry__ import queries
-from billforge.operators import ledger, runs
+from billforge.operators import invoices, ledger, runs
 from tests.conftest import data_root
 
 JOBS = [
@@ -59,3 +61,25 @@ def test_a_product_report_loads_the_runs_of_its_product(spark, monkeypatch, name
     monkeypatch.setattr(ledger, "ledger_invoices", lambda runs, *given: loaded.append(runs) or load(runs, *given))
     queries()[name](spark, os.path.join(data_root(), "sf0.001"))
     assert {row.product.strip().upper() for row in loaded[0].select("product").collect()} == {product}
+
+
+def test_only_invoices_that_a_run_takes_are_summed(spark, monkeypatch):
+    rollup, summed = ledger.invoice_rollup, []
+    monkeypatch.setattr(ledger, "invoice_rollup", lambda bills, charges, headers=None, **given: summed.append(headers) or rollup(bills, charges, headers, **given))
+    queries()["circuit_consolidated"](spark, os.path.join(data_root(), "sf0.001"))
+    assert {row["product"] for row in summed[0].select("product").distinct().collect()} == {"CIRCUIT"}
+
+
+def made_up_charges(spark, rows):
+    """Charges of a made-up circuit invoice from (id, kind, amount, day of extraction)."""
+    return spark.createDataFrame(
+        [(key, "G1", "I1", kind, None, Decimal(amount), None, None, datetime(2024, 1, day)) for key, kind, amount, day in rows],
+        "charge_id long, source_group_id string, invoice_no string, charge_kind string, description string, amount decimal(18,2), "
+        "prev_amount decimal(18,2), discount decimal(18,2), extracted_at timestamp")
+
+
+def test_a_charge_that_does_not_count_may_be_the_latest_copy(spark):
+    charges = made_up_charges(spark, [(1, "rental", "5", 1), (2, "install", "7", 1), (2, "call", "9", 2), (3, "call", "1", 1), (3, "sundry", "2", 2)])
+    header = spark.createDataFrame([("G1", "I1", "CIRCUIT")], "source_group_id string, invoice_no string, product string")
+    few, whole = (invoices.invoice_rollup(None, charges, header, circuits_only=only).first() for only in (True, False))
+    assert few == whole and (few.rental, few.install, few.sundry, few.charge_count) == (5, 0, 2, 2)
