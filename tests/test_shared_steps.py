@@ -83,3 +83,9 @@ def test_a_charge_that_does_not_count_may_be_the_latest_copy(spark):
     header = spark.createDataFrame([("G1", "I1", "CIRCUIT")], "source_group_id string, invoice_no string, product string")
     few, whole = (invoices.invoice_rollup(None, charges, header, circuits_only=only).first() for only in (True, False))
     assert few == whole and (few.rental, few.install, few.sundry, few.charge_count) == (5, 0, 2, 2)
+
+
+def test_more_charges_are_sorted_in_more_tasks(spark, monkeypatch):
+    charges = made_up_charges(spark, [(key, "rental", "1", 1) for key in range(60)])
+    monkeypatch.setattr(invoices, "CHARGES_PER_TASK", 5)
+    assert invoices.distinct_charges(charges).rdd.getNumPartitions() == 12
